@@ -1,7 +1,7 @@
 -- Per month-to-month period from 2020-04-01 to 2021-05-01, the 5 fastest (rates >= 0) and 5 slowest growing confirmed totals per country.
 WITH cells AS (
-  UNPIVOT INCLUDE NULLS (SELECT country_region, d2020_04_01, d2020_05_01, d2020_06_01, d2020_07_01, d2020_08_01, d2020_09_01, d2020_10_01, d2020_11_01, d2020_12_01, d2021_01_01, d2021_02_01, d2021_03_01, d2021_04_01, d2021_05_01 FROM confirmed_global)
-  ON d2020_04_01, d2020_05_01, d2020_06_01, d2020_07_01, d2020_08_01, d2020_09_01, d2020_10_01, d2020_11_01, d2020_12_01, d2021_01_01, d2021_02_01, d2021_03_01, d2021_04_01, d2021_05_01 INTO NAME name VALUE v
+  SELECT * FROM (SELECT country_region, d2020_04_01, d2020_05_01, d2020_06_01, d2020_07_01, d2020_08_01, d2020_09_01, d2020_10_01, d2020_11_01, d2020_12_01, d2021_01_01, d2021_02_01, d2021_03_01, d2021_04_01, d2021_05_01 FROM confirmed_global)
+  UNPIVOT INCLUDE NULLS (v FOR name IN (d2020_04_01, d2020_05_01, d2020_06_01, d2020_07_01, d2020_08_01, d2020_09_01, d2020_10_01, d2020_11_01, d2020_12_01, d2021_01_01, d2021_02_01, d2021_03_01, d2021_04_01, d2021_05_01))
 ),
 totals AS (
   SELECT country_region AS country, CAST(strptime(name, 'd%Y_%m_%d') AS DATE) AS day, CAST(sum(v) AS BIGINT) AS total

@@ -45,10 +45,15 @@ def growth_extremes(
 
 
 def state_growth_extremes(
-    spark: SparkSession, data_dir: str, start=DEFAULT_GROWTH_START, end=DEFAULT_GROWTH_END, n: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    start=DEFAULT_GROWTH_START,
+    end=DEFAULT_GROWTH_END,
+    n: int = 5,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """States whose confirmed totals grew fastest and slowest in each month."""
-    wide = load_dataset(spark, data_dir, "confirmed_US")
+    wide = load_dataset(spark, data_dir, "confirmed_US", fmt)
     return growth_extremes(wide, PROVINCE, "state", start, end, n)
 
 

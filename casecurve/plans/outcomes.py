@@ -26,17 +26,17 @@ from casecurve.schema import (
 from casecurve.sources.series import load_dataset
 
 
-def country_totals_joined(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def country_totals_joined(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, fmt: str = "parquet") -> DataFrame:
     """Per country present (by exact name) in all three series, the confirmed,
     deaths and recovered totals on ``as_of``. The NULL country drops."""
-    confirmed = total_at(load_dataset(spark, data_dir, "confirmed"), [COUNTRY], as_of, "confirmedCases")
-    deaths = total_at(load_dataset(spark, data_dir, "deaths"), [COUNTRY], as_of, "deaths")
-    recovered = total_at(load_dataset(spark, data_dir, "recovered_edit"), [COUNTRY], as_of, "recoveredPeople")
+    confirmed = total_at(load_dataset(spark, data_dir, "confirmed", fmt), [COUNTRY], as_of, "confirmedCases")
+    deaths = total_at(load_dataset(spark, data_dir, "deaths", fmt), [COUNTRY], as_of, "deaths")
+    recovered = total_at(load_dataset(spark, data_dir, "recovered_edit", fmt), [COUNTRY], as_of, "recoveredPeople")
     joined = join_totals([confirmed, deaths, recovered], COUNTRY, "inner")
     return joined.select(F.col(COUNTRY).alias("country"), "confirmedCases", "deaths", "recoveredPeople")
 
 
-def outcome_ratios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+def outcome_ratios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20, fmt: str = "parquet") -> DataFrame:
     """Per country, deaths/confirmed, recovered/confirmed and deaths/recovered as
     printed percentages, ranked by the deaths/confirmed text descending.
 
@@ -44,7 +44,7 @@ def outcome_ratios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limi
     denominator prints as ``0`` and so sorts above every padded percentage.
     NULL texts come last and the country breaks ties.
     """
-    joined = country_totals_joined(spark, data_dir, as_of)
+    joined = country_totals_joined(spark, data_dir, as_of, fmt)
     ratios = joined.select(
         "country",
         ratio_text("deaths", "confirmedCases").alias("deaths/confirmed"),

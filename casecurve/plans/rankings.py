@@ -23,21 +23,21 @@ def ranked_totals(wide: DataFrame, key: str, label: str, measure: str, as_of, li
     return top_ranked(totals, order, limit).select("rank", label, measure)
 
 
-def most_confirmed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+def most_confirmed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20, fmt: str = "parquet") -> DataFrame:
     """Countries with the most confirmed cases on ``as_of``, from the global series."""
-    wide = load_dataset(spark, data_dir, "confirmed")
+    wide = load_dataset(spark, data_dir, "confirmed", fmt)
     return ranked_totals(wide, COUNTRY, "country", "confirmedCases", as_of, limit)
 
 
-def most_deaths(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+def most_deaths(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20, fmt: str = "parquet") -> DataFrame:
     """Countries with the most deaths on ``as_of``, from the global series."""
-    wide = load_dataset(spark, data_dir, "deaths")
+    wide = load_dataset(spark, data_dir, "deaths", fmt)
     return ranked_totals(wide, COUNTRY, "country", "deaths", as_of, limit)
 
 
-def most_recovered(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+def most_recovered(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20, fmt: str = "parquet") -> DataFrame:
     """Countries with the most recoveries on ``as_of``, from the edited recovered series."""
-    wide = load_dataset(spark, data_dir, "recovered_edit")
+    wide = load_dataset(spark, data_dir, "recovered_edit", fmt)
     return ranked_totals(wide, COUNTRY, "country", "recoveries", as_of, limit)
 
 
