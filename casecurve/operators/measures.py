@@ -80,7 +80,9 @@ def to_long(
 
     NULL cells are kept. ``keys`` is a list of columns or {column: new name}.
     Only the listed days are read; ``days=None`` takes them all. The unpivot is a
-    narrow step inside the scan's stage.
+    generator over an array of (day, value) structs inside the scan's stage; it
+    runs several times faster than an ``UNPIVOT`` clause, whose expand step with
+    one projection per day falls outside generated code for wide series.
     """
     if days is None:
         pairs = day_columns(wide)
@@ -88,14 +90,9 @@ def to_long(
         pairs = list(zip(require_days(wide, days), days))
     if not pairs:
         raise ValueError("the series has no day columns to unpivot")
-    inner = comma(_keys_sql(keys) + [ident(c) for c, _ in pairs])
-    cells = comma(f"{ident(c)} AS {ident(d.isoformat())}" for c, d in pairs)
-    outer = comma([ident(k) for k in _key_names(keys)] + ["CAST(day AS DATE) AS day", ident(value)])
-    query = (
-        f"SELECT {outer} FROM (SELECT {inner} FROM {{t}}) "
-        f"UNPIVOT INCLUDE NULLS ({ident(value)} FOR day IN ({cells}))"
-    )
-    return _spark(wide).sql(query, t=wide)
+    cells = comma(f"struct({date_lit(d)} AS day, {ident(c)} AS {ident(value)})" for c, d in pairs)
+    items = comma(_keys_sql(keys) + [f"inline(array({cells}))"])
+    return _spark(wide).sql(f"SELECT {items} FROM {{t}}", t=wide)
 
 
 def long_totals(
