@@ -112,6 +112,20 @@ def long_totals(
     return long.groupBy(*names, "day").agg(F.sum("cell").alias(value))
 
 
+def totals_by_date(
+    long: DataFrame, keys: Sequence[str], dates: Sequence[dt.date], value: str = "value", day: str = "day"
+) -> DataFrame:
+    """Per key and each of ``dates``, the sum of ``value`` over a long series.
+
+    Each total is that one day's value (a running total), not a sum over a
+    span. The date filter is applied before the aggregation, so only the
+    requested days are shuffled.
+    """
+    wanted = [F.lit(d).cast("date") for d in dates]
+    kept = long.where(F.col(day).isin(*wanted))
+    return kept.groupBy(*keys, day).agg(F.sum(value).alias(value))
+
+
 def period_growth(
     totals: DataFrame,
     keys: dict[str, str] | Sequence[str],

@@ -39,10 +39,12 @@ def extremes(
     n: int = 5,
     floor: float | None = 0.0,
     rate: str = "growth_pct",
+    directions: Sequence[str] = ("max", "min"),
 ) -> DataFrame:
     """Per ``group``, the ``n`` largest and the ``n`` smallest rates.
 
-    Adds ``direction`` (``max`` or ``min``) and ``rank`` (1 = most extreme).
+    Adds ``direction`` (``max`` or ``min``, as listed in ``directions``) and
+    ``rank`` (1 = most extreme).
     NULL rates are never listed. ``max`` only admits rates ``>= floor``
     (``floor=None`` admits all); ``min`` admits any sign. Ties go to
     ``tie_keys`` ascending, NULLs last. A row may appear in both directions.
@@ -53,9 +55,12 @@ def extremes(
     """
     if not isinstance(n, int) or n < 1:
         raise ValueError(f"n must be a positive integer, got {n!r}")
+    unknown = set(directions) - {"max", "min"}
+    if unknown or not directions:
+        raise ValueError(f"directions must be 'max' and/or 'min', got {list(directions)!r}")
     r = F.col(rate)
     both = rates.where(r.isNotNull()).withColumn(
-        "direction", F.explode(F.array(F.lit("max"), F.lit("min")))
+        "direction", F.explode(F.array(*[F.lit(d) for d in dict.fromkeys(directions)]))
     )
     if floor is not None:
         both = both.where((F.col("direction") == "min") | (r >= F.lit(float(floor))))

@@ -119,7 +119,7 @@ def observations_series_reconcile(spark: SparkSession, data_dir: str) -> DataFra
     cur = current_reports(spark, data_dir).select(
         "day", "province_state", "country_region", F.col("confirmed").alias("reported")
     )
-    series_rows = load_dataset(spark, data_dir, "confirmed").drop("lat", "lon").dropDuplicates()
+    series_rows = load_dataset(spark, data_dir, "confirmed").dropDuplicates().drop("lat", "lon")
     cells = to_long(series_rows, ["province_state", "country_region"], value="series")
     regions = series_rows.select("province_state", "country_region").distinct()
 
