@@ -89,25 +89,26 @@ def series_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     a new batch per run. Returns the report as written.
     """
     base = out_dir or output_path(spark, "series_quality", data_dir)
-    reports, held = [], []
-    for table, ds in GLOBAL_SERIES:
-        wide = load_dataset(spark, data_dir, ds)
-        report = region_quality(wide, table)
-        reports.append(report)
-        bad = report.where("quarantined").select(
+    sources = {table: load_dataset(spark, data_dir, ds) for table, ds in GLOBAL_SERIES}
+    reports = [region_quality(wide, table) for table, wide in sources.items()]
+    report = reports[0]
+    for r in reports[1:]:
+        report = report.unionByName(r)
+    # Write the report first; the quarantine then reads the small written report
+    # instead of aggregating the series a second time.
+    written = spark.read.parquet(tables.append_batch(report, f"{base}/report", "run"))
+    held = []
+    for table, wide in sources.items():
+        bad = written.where(F.col("quarantined") & (F.col("table") == table)).select(
             F.col("province").alias(PROVINCE), F.col("country").alias(COUNTRY)
         )
         same = wide[PROVINCE].eqNullSafe(bad[PROVINCE]) & wide[COUNTRY].eqNullSafe(bad[COUNTRY])
         held.append(wide.join(bad, same, "left_semi").select(F.lit(table).alias("table"), *wide.columns))
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
     quarantine = held[0]
     for h in held[1:]:
         quarantine = quarantine.unionByName(h, allowMissingColumns=True)
     tables.append_batch(quarantine, f"{base}/quarantine", "run")
-    target = tables.append_batch(report, f"{base}/report", "run")
-    return spark.read.parquet(target)
+    return written
 
 
 def edit_diff(raw: DataFrame, edited: DataFrame) -> DataFrame:
