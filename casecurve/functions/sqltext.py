@@ -3,8 +3,9 @@
 A wide series has hundreds of day columns. Building one Column object per day
 from Python costs a round trip to the JVM each, which dominates planning time;
 composing the expression as one SQL string and handing it to Spark once keeps
-planning fast. The rules themselves are written once here and reused by the
-Column helpers and by the SQL functions registered for users.
+planning fast. The SQL forms of the growth-percent and ratio-text rules live
+here and back both the wide jobs and the SQL functions registered for users;
+the tests check that they agree with the Column forms in ``scalar``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-
 
 def ident(name: str) -> str:
     """A column name quoted for Spark SQL."""
@@ -53,10 +52,5 @@ def ratio_text_sql(n: str, d: str) -> str:
     return RATIO_TEXT.format(n=n, d=d)
 
 
-def run_sql(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """``spark.sql`` with DataFrames bound to ``{name}`` placeholders."""
-    return spark.sql(query, **frames)
-
-
 def comma(parts: Iterable[str]) -> str:
     return ", ".join(parts)

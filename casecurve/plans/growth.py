@@ -30,15 +30,14 @@ EXTREME_COLUMNS = ["period_start", "period", "direction", "rank"]
 
 
 def growth_extremes(
-    wide: DataFrame, key: str, label: str, start, end, n: int = 5, summed: bool = True
+    wide: DataFrame, key: str, label: str, start, end, n: int = 5
 ) -> DataFrame:
-    """Per period, the ``n`` keys that grew fastest (rates >= 0) and slowest.
-
-    ``summed`` sums the series per ``key`` first; otherwise each row is its own
-    series. Output: period_start, period, direction, rank, ``label``, growth_pct.
+    """Per period, the ``n`` keys whose summed series grew fastest (rates >= 0)
+    and slowest. Output: period_start, period, direction, rank, ``label``,
+    growth_pct.
     """
     months = month_starts(start, end)
-    totals = sum_by(wide, [key], months) if summed else wide
+    totals = sum_by(wide, [key], months)
     rates = period_growth(totals, {key: label}, days=months)
     ranked = extremes(rates, ["period_start", "period"], [label], n=n, floor=0.0)
     return ranked.select(*EXTREME_COLUMNS, label, "growth_pct")

@@ -57,9 +57,3 @@ def load_observations(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """
     raw = read_reports(spark, path, fmt)
     return raw.withColumn("observation_date", strict_day("observation_date"))
-
-
-def with_report_day(raw: DataFrame) -> DataFrame:
-    """Add ``day``, the strictly parsed report day, keeping the raw text."""
-    return raw.withColumn("day", strict_day("observation_date"))
-

@@ -132,11 +132,6 @@ def load_dataset(spark: SparkSession, base: str, name: str, fmt: str = "parquet"
     return read_wide_series(spark, dataset_path(base, name, fmt), fmt)
 
 
-def load_table(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read a Parquet table ``table`` under ``base`` as it is stored."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet")
-
-
 def register_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Expose each DataFrame to SQL under its name, replacing any older view."""
     for name, df in tables.items():

@@ -56,3 +56,9 @@ def test_totals_by_date_takes_one_day_each(spark):
 def test_every_job_is_listed_for_the_command_line():
     assert len(JOBS) == len(set(JOBS.values()))
     assert {"most_confirmed", "outcome_ratios", "state_growth_extremes", "report_batch"} <= set(JOBS)
+
+
+def test_every_reference_statement_belongs_to_a_job():
+    from casecurve.plans import reference_sql_names
+
+    assert set(reference_sql_names()) <= set(JOBS)

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from casecurve.functions.scalar import growth_line, growth_pct, period_label, ratio_text, strict_day, wall_clock
 from casecurve.functions.sql import register_functions
