@@ -124,6 +124,10 @@ def observations_series_reconcile(spark: SparkSession, data_dir: str) -> DataFra
     regions = series_rows.select("province_state", "country_region").distinct()
 
     regions = regions.withColumn("known", F.lit(True))
+    # Both sides grow with the data, and Spark sizes an unpivot by its input
+    # rather than by the rows it emits, so a broadcast could be chosen on an
+    # estimate far below the real size; keep this join a sort-merge join.
+    cells = cells.hint("merge")
     r, c, g = cur.alias("r"), cells.alias("c"), regions.alias("g")
     same_region = F.col("r.province_state").eqNullSafe(F.col("c.province_state")) & F.col(
         "r.country_region"
