@@ -129,6 +129,9 @@ def growth_profile_clusters(
         *[F.asinh(F.coalesce(F.col(c), F.lit(0.0)) / F.lit(100.0)).alias(c) for c in labels],
     )
     features = VectorAssembler(inputCols=labels, outputCol="features").transform(scaled)
+    # k-means passes over its input once per iteration: materialise the profiles
+    # once (in the shared checkpoint folder) instead of rescanning the series.
+    features = features.checkpoint(eager=True)
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features").fit(features)
     clustered = model.transform(features)
     return clustered.select("uid", "county", "state", F.col("prediction").cast("int").alias("cluster"), "periods")
