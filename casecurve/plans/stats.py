@@ -23,6 +23,7 @@ from casecurve.schema import (
     consecutive_pairs,
     day_column,
     month_starts,
+    require_days,
 )
 from casecurve.sources.series import load_dataset, register_views
 
@@ -139,13 +140,15 @@ def growth_profile_clusters(
 
 def registered_functions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Register ``growthPercentage`` and ``ratio`` and use them from SQL: per
-    country present in all three global series, growth of confirmed over the
-    month before ``as_of`` and the deaths/confirmed ratio text."""
+    country named alike in the confirmed and deaths series, growth of confirmed
+    over the 30 days before ``as_of`` and the deaths/confirmed ratio text."""
     register_functions(spark)
     day = as_date(as_of)
     prior = day - dt.timedelta(days=30)
-    for name in ("confirmed", "deaths"):
-        register_views({f"{name}_series": load_dataset(spark, data_dir, name)})
+    views = {f"{name}_series": load_dataset(spark, data_dir, name) for name in ("confirmed", "deaths")}
+    require_days(views["confirmed_series"], [prior, day], "the confirmed series")
+    require_days(views["deaths_series"], [day], "the deaths series")
+    register_views(views)
     now, before = ident(day_column(day)), ident(day_column(prior))
     c = ident(COUNTRY)
     return spark.sql(
