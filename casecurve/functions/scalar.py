@@ -70,13 +70,14 @@ def growth_line(state: ColumnOrName, rate: ColumnOrName) -> Column:
     """The console line of one growth extreme.
 
     ``State: `` then the name left-aligned in at least 28 characters (longer names
-    are never cut), `` Growth Rate: `` and the rate as ``percent_text``.
+    are never cut), `` Growth Rate: `` and the rate as ``percent_text``. NULL
+    when the name or the rate is NULL.
     """
-    name = F.coalesce(_col(state).cast("string"), F.lit("null"))
-    rate_text = F.coalesce(percent_text(rate), F.format_string("%9s%%", F.lit("null")))
-    return F.concat(
-        F.lit("State: "), F.format_string("%-28s", name), F.lit(" Growth Rate: "), rate_text
+    name = _col(state).cast("string")
+    line = F.concat(
+        F.lit("State: "), F.format_string("%-28s", name), F.lit(" Growth Rate: "), percent_text(rate)
     )
+    return F.when(name.isNotNull(), line)
 
 
 STRICT_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"

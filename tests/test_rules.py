@@ -45,10 +45,13 @@ def test_period_names(spark):
 
 def test_growth_line_pads_without_cutting(spark):
     long_name = "A" * 35
-    df = spark.createDataFrame([("Alder", 200.0), (long_name, -12.345)], "s string, g double")
+    df = spark.createDataFrame(
+        [("Alder", 200.0), (long_name, -12.345), (None, 1.0), ("Birch", None)], "s string, g double"
+    )
     lines = [r[0] for r in df.select(growth_line("s", "g")).collect()]
     assert lines[0] == "State: Alder" + " " * 23 + " Growth Rate: " + "   200.00" + "%"
     assert lines[1] == "State: " + long_name + " Growth Rate: " + "   -12.35%"
+    assert lines[2:] == [None, None]
 
 
 def test_strict_day(spark):
