@@ -82,7 +82,8 @@ def to_long(
     Only the listed days are read; ``days=None`` takes them all. The unpivot is a
     generator over an array of (day, value) structs inside the scan's stage; it
     runs several times faster than an ``UNPIVOT`` clause, whose expand step with
-    one projection per day falls outside generated code for wide series.
+    one projection per day falls outside generated code for wide series. Row
+    order is not meaningful.
     """
     if days is None:
         pairs = day_columns(wide)
@@ -90,9 +91,22 @@ def to_long(
         pairs = list(zip(require_days(wide, days), days))
     if not pairs:
         raise ValueError("the series has no day columns to unpivot")
-    cells = comma(f"struct({date_lit(d)} AS day, {ident(c)} AS {ident(value)})" for c, d in pairs)
-    items = comma(_keys_sql(keys) + [f"inline(array({cells}))"])
-    return _spark(wide).sql(f"SELECT {items} FROM {{t}}", t=wide)
+    spark = _spark(wide)
+    # Spark reads Parquet column-vectorised only while a scan has at most
+    # spark.sql.codegen.maxFields columns; wider reads fall back to row-at-a-time
+    # decoding. Unpivot the days in chunks that each stay under that limit and
+    # union them: the same columns are read once in total, each chunk vectorised.
+    width = max(1, int(spark.conf.get("spark.sql.codegen.maxFields", "100")) - len(keys) - 1)
+    parts = []
+    for start in range(0, len(pairs), width):
+        chunk = pairs[start : start + width]
+        cells = comma(f"struct({date_lit(d)} AS day, {ident(c)} AS {ident(value)})" for c, d in chunk)
+        items = comma(_keys_sql(keys) + [f"inline(array({cells}))"])
+        parts.append(spark.sql(f"SELECT {items} FROM {{t}}", t=wide))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def long_totals(
