@@ -31,19 +31,22 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.load_observations(spark, reports_path(data_dir))
 
 
-def write_quarantine(quarantined: DataFrame, path: str) -> DataFrame:
-    """Append one run's set-aside reports as a new batch of the quarantine table
-    at ``path``; returns the rows as written."""
-    target = tables.append_batch(quarantined, path, "run")
-    return quarantined.sparkSession.read.parquet(target)
+def write_quarantine(quarantined: DataFrame, path: str, source: str) -> DataFrame:
+    """Write the set-aside reports of one input to the quarantine table at
+    ``path`` and return them as written. The batch is named after the input's
+    fingerprint, so a rerun over unchanged files writes nothing new."""
+    spark = quarantined.sparkSession
+    batch = f"src{tables.source_fingerprint(spark, source)}"
+    return spark.read.parquet(tables.append_batch_once(quarantined, path, batch))
 
 
 def observations_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reports a report job cannot use, with the reason, written to a quarantine
     table (under ``out_dir``, by default the session's shared folder)."""
-    raw = feed.read_reports(spark, reports_path(data_dir))
+    source = reports_path(data_dir)
+    raw = feed.read_reports(spark, source)
     path = out_dir or output_path(spark, "quarantine", data_dir)
-    return write_quarantine(rules.quarantine_reasons(raw), path)
+    return write_quarantine(rules.quarantine_reasons(raw), path, source)
 
 
 def upsert_current_reports(raw: DataFrame, table_path: str, batch_id: str | None = None) -> bool:
@@ -76,12 +79,13 @@ def observations_latest(spark: SparkSession, data_dir: str, out_dir: str | None
     table lives under ``out_dir`` (default: the session's shared folder, one
     table per source folder), so a rerun on the same feed leaves it unchanged.
     """
-    raw = feed.read_reports(spark, reports_path(data_dir))
+    source = reports_path(data_dir)
+    raw = feed.read_reports(spark, source)
     base = out_dir or output_path(spark, "current_reports", data_dir)
     table = f"{base}/table"
     upsert_current_reports(raw, table)
     bad_days = rules.quarantine_reasons(raw).where(F.col("reason") == "bad_date")
-    write_quarantine(bad_days, f"{base}/quarantine")
+    write_quarantine(bad_days, f"{base}/quarantine", source)
     return read_current_reports(spark, table)
 
 

@@ -16,7 +16,7 @@ from casecurve.operators import tables
 from casecurve.operators.quality import changed_cells_sql, falls_sql, null_cells_sql
 from casecurve.schema import COUNTRY, PROVINCE, day_columns
 from casecurve.session import output_path
-from casecurve.sources.series import load_dataset
+from casecurve.sources.series import dataset_path, load_dataset
 
 # The global series checked, as (table name, dataset name).
 GLOBAL_SERIES = (
@@ -85,10 +85,12 @@ def series_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The quality report of the four global series, written as a table, with
     the rows of quarantined regions written to a separate table.
 
-    Both tables go under ``out_dir`` (default: the session's shared folder) as
-    a new batch per run. Returns the report as written.
+    Both tables go under ``out_dir`` (default: the session's shared folder), in
+    a batch named after the inputs' fingerprint, so a rerun over unchanged
+    files writes nothing new. Returns the report as written.
     """
     base = out_dir or output_path(spark, "series_quality", data_dir)
+    run = "src" + tables.source_fingerprint(spark, *[dataset_path(data_dir, ds) for _, ds in GLOBAL_SERIES])
     sources = {table: load_dataset(spark, data_dir, ds) for table, ds in GLOBAL_SERIES}
     reports = [region_quality(wide, table) for table, wide in sources.items()]
     report = reports[0]
@@ -96,7 +98,7 @@ def series_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
         report = report.unionByName(r)
     # Write the report first; the quarantine then reads the small written report
     # instead of aggregating the series a second time.
-    written = spark.read.parquet(tables.append_batch(report, f"{base}/report", "run"))
+    written = spark.read.parquet(tables.append_batch_once(report, f"{base}/report", run))
     held = []
     for table, wide in sources.items():
         bad = written.where(F.col("quarantined") & (F.col("table") == table)).select(
@@ -107,7 +109,7 @@ def series_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     quarantine = held[0]
     for h in held[1:]:
         quarantine = quarantine.unionByName(h, allowMissingColumns=True)
-    tables.append_batch(quarantine, f"{base}/quarantine", "run")
+    tables.append_batch_once(quarantine, f"{base}/quarantine", run)
     return written
 
 

@@ -4,6 +4,7 @@ the batch results."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from pathlib import Path
 
@@ -74,7 +75,7 @@ def test_replayed_batch_changes_nothing(spark, scratch):
         ("confirmed", "North", "Arvia", "2020-04-02", None, 2),
     ]
     df = spark.createDataFrame(
-        [(m, p, c, __import__("datetime").date.fromisoformat(d), v, a) for m, p, c, d, v, a in data], SERIES_SCHEMA
+        [(m, p, c, dt.date.fromisoformat(d), v, a) for m, p, c, d, v, a in data], SERIES_SCHEMA
     )
     table = f"{scratch}/series"
     assert merge_series_batch(df, table)
@@ -86,8 +87,6 @@ def test_replayed_batch_changes_nothing(spark, scratch):
 
 
 def test_series_stream_absorbs_repeated_deliveries(spark, scratch):
-    import datetime as dt
-
     landing = Path(scratch) / "landing"
     data = []
     for day in range(3):
@@ -106,3 +105,17 @@ def test_uncommitted_batch_is_ignored(spark, scratch):
     broken = Path(scratch) / "batch=cut-short"
     broken.mkdir()
     assert len(tables.committed_batches(spark, scratch)) == 1
+
+
+def test_reruns_write_no_second_quarantine_or_report(spark, sf0001, scratch):
+    from casecurve.plans import quality
+
+    first = rows(observations.observations_quarantine(spark, sf0001, out_dir=f"{scratch}/q"))
+    again = rows(observations.observations_quarantine(spark, sf0001, out_dir=f"{scratch}/q"))
+    same_rows(first, again)
+    assert len(batch_folders(f"{scratch}/q")) == 1
+    report = rows(quality.series_quality_report(spark, sf0001, out_dir=f"{scratch}/s"))
+    report_again = rows(quality.series_quality_report(spark, sf0001, out_dir=f"{scratch}/s"))
+    same_rows(report, report_again)
+    assert len(batch_folders(f"{scratch}/s/report")) == 1
+    assert len(batch_folders(f"{scratch}/s/quarantine")) == 1
