@@ -72,6 +72,14 @@ def read_current_reports(spark: SparkSession, table_path: str) -> DataFrame:
     return cur.select(*rules.CURRENT_COLUMNS)
 
 
+def compact_current_reports(spark: SparkSession, table_path: str) -> str:
+    """Fold the current-report table's batches into one base batch, so reads stop
+    growing with the number of merges (see ``tables.compact``)."""
+    return tables.compact(
+        spark, table_path, rules.CURRENT_SCHEMA, rules.REPORT_KEY, rules.REPORT_ORDER, ["day"]
+    )
+
+
 def observations_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the current-report table and return the table.
 

@@ -53,7 +53,7 @@ def test_stream_resumes_without_loss_or_doubling(spark, sf0001, scratch):
     report_streams.observations_stream_latest(spark, feed_dir, out_dir=out, files_per_batch=1).count()
     for f in held_back:
         f.rename(f.with_suffix(".parquet"))
-    got = rows(report_streams.observations_stream_latest(spark, feed_dir, out_dir=out, files_per_batch=1))
+    got = rows(report_streams.observations_stream_latest(spark, feed_dir, out_dir=out, files_per_batch=1, compact_every=2))
     expected = rows(observations.current_reports(spark, sf0001))
     same_rows(got, expected)
     again = rows(report_streams.observations_stream_latest(spark, feed_dir, out_dir=out, files_per_batch=1))
@@ -119,3 +119,22 @@ def test_reruns_write_no_second_quarantine_or_report(spark, sf0001, scratch):
     same_rows(report, report_again)
     assert len(batch_folders(f"{scratch}/s/report")) == 1
     assert len(batch_folders(f"{scratch}/s/quarantine")) == 1
+
+
+def test_compaction_keeps_content_and_bounds_reads(spark, sf0001, scratch):
+    from casecurve.operators import observations as rules
+    from casecurve.sources.reports import read_reports
+
+    raw = read_reports(spark, f"{sf0001}/daily_reports.parquet")
+    table = f"{scratch}/table"
+    halves = raw.randomSplit([0.5, 0.5], seed=3)
+    for part in halves:
+        observations.upsert_current_reports(part, table)
+    before = rows(observations.read_current_reports(spark, table))
+    assert len(tables.live_batches(spark, table)) == 2
+    tables.compact(spark, table, rules.CURRENT_SCHEMA, rules.REPORT_KEY, rules.REPORT_ORDER, ["day"])
+    assert len(tables.live_batches(spark, table)) == 1
+    same_rows(before, rows(observations.read_current_reports(spark, table)))
+    assert not observations.upsert_current_reports(raw, table)
+    assert len(tables.live_batches(spark, table)) == 1
+    same_rows(before, rows(observations.current_reports(spark, sf0001)))
