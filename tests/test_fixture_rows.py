@@ -172,3 +172,24 @@ def test_top_distinct(spark, values, expected):
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
     got = [r["v"] for r in top_distinct(df, "v", 5).orderBy("rank").collect()]
     assert got == expected
+
+
+def test_csv_headers_and_day_types_are_normalised(spark, tmp_path):
+    # Made-up county rows in the raw US layout; one day column holds junk text.
+    text = (
+        "UID,Admin2,Province_State,Country_Region,Lat,Long_,Combined_Key,5/1/21,5/2/21\n"
+        '1,Upper,Alder,Land,1.0,2.0,"Upper, Alder, Land",5,x\n'
+        '2,Lower,Alder,Land,1.0,2.0,"Lower, Alder, Land",7,9\n'
+    )
+    path = tmp_path / "us.csv"
+    path.write_text(text, encoding="utf-8")
+    from casecurve.sources.series import read_wide_series
+
+    df = read_wide_series(spark, str(path), "csv")
+    assert df.columns == [
+        "uid", "admin2", "province_state", "country_region", "lat", "lon", "combined_key",
+        "d2021_05_01", "d2021_05_02",
+    ]
+    types = dict(df.dtypes)
+    assert types["d2021_05_01"] == "bigint" and types["d2021_05_02"] == "bigint"
+    assert sorted((r["uid"], r["d2021_05_02"]) for r in df.collect()) == [(1, None), (2, 9)]
