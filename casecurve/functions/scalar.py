@@ -99,20 +99,20 @@ def wall_clock(text: ColumnOrName) -> Column:
 
     Accepted forms: ``M/d/yyyy H:mm`` (one- or two-digit month, day and hour),
     ``yyyy-MM-ddTHH:mm:ss`` and ``yyyy-MM-dd HH:mm:ss``. Unreadable text, or a
-    stamp that is not a real time, is NULL. The fields are taken apart by pattern
-    and assembled without a time zone, so no zone rule can shift them.
+    stamp that is not a real time, is NULL. Each form is recognised by one
+    pattern match; the fields are then cut out by position (the ISO forms are
+    fixed-width) or by one split, and assembled without a time zone, so no
+    zone rule can shift them.
     """
     t = _col(text)
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).cast("int")
+    def cut(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
 
+    iso = F.try_make_timestamp_ntz(cut(1, 4), cut(6, 2), cut(9, 2), cut(12, 2), cut(15, 2), cut(18, 2))
+    fields = F.split(t, "[/ :]")
     us = F.try_make_timestamp_ntz(
-        part(_US_STAMP, 3), part(_US_STAMP, 1), part(_US_STAMP, 2),
-        part(_US_STAMP, 4), part(_US_STAMP, 5), F.lit(0),
+        fields[2].cast("int"), fields[0].cast("int"), fields[1].cast("int"),
+        fields[3].cast("int"), fields[4].cast("int"), F.lit(0),
     )
-    iso = F.try_make_timestamp_ntz(
-        part(_ISO_STAMP, 1), part(_ISO_STAMP, 2), part(_ISO_STAMP, 3),
-        part(_ISO_STAMP, 4), part(_ISO_STAMP, 5), part(_ISO_STAMP, 6),
-    )
-    return F.when(t.rlike(_US_STAMP), us).when(t.rlike(_ISO_STAMP), iso)
+    return F.when(t.rlike(_ISO_STAMP), iso).when(t.rlike(_US_STAMP), us)
