@@ -62,3 +62,12 @@ def test_every_reference_statement_belongs_to_a_job():
     from casecurve.plans import reference_sql_names
 
     assert set(reference_sql_names()) <= set(JOBS)
+
+
+def test_catalog_exposes_each_dataset_to_sql(spark, sf0001):
+    from casecurve.plans.series import load_series_catalog
+
+    catalog = {r["dataset"]: r["rows"] for r in load_series_catalog(spark, sf0001).collect()}
+    assert set(catalog) == {"confirmed", "confirmed_US", "deaths", "deaths_US", "recovered", "recovered_edit"}
+    for name, count in catalog.items():
+        assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == count
