@@ -49,21 +49,29 @@ def observations_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_quarantine(rules.quarantine_reasons(raw), path, source)
 
 
-def upsert_current_reports(raw: DataFrame, table_path: str, batch_id: str | None = None) -> bool:
-    """Merge a batch of raw reports into the current-report table at ``table_path``.
+def upsert_current_reports(raw: DataFrame, table_path: str, batch_id: str | None = None) -> list:
+    """Merge a batch of raw reports into the current-report table at ``table_path``
+    and return the days the batch touched.
 
     Reports without a readable day are not merged (quarantine them with
     ``quarantine_reasons``). Merging the same reports again changes nothing.
+    Only the table's partitions for the batch's days are read back for the
+    comparison; the list of days is bounded by the calendar.
     """
-    return tables.upsert(
-        rules.usable(raw),
-        table_path,
-        rules.CURRENT_SCHEMA,
-        rules.REPORT_KEY,
-        rules.REPORT_ORDER,
-        batch_id=batch_id,
-        partition_by=["day"],
-    )
+    usable = rules.usable(raw)
+    days = [r["day"] for r in usable.select("day").distinct().collect()]
+    if days:
+        tables.upsert(
+            usable,
+            table_path,
+            rules.CURRENT_SCHEMA,
+            rules.REPORT_KEY,
+            rules.REPORT_ORDER,
+            batch_id=batch_id,
+            partition_by=["day"],
+            within=F.col("day").isin(days),
+        )
+    return days
 
 
 def read_current_reports(spark: SparkSession, table_path: str) -> DataFrame:

@@ -135,6 +135,6 @@ def test_compaction_keeps_content_and_bounds_reads(spark, sf0001, scratch):
     tables.compact(spark, table, rules.CURRENT_SCHEMA, rules.REPORT_KEY, rules.REPORT_ORDER, ["day"])
     assert len(tables.live_batches(spark, table)) == 1
     same_rows(before, rows(observations.read_current_reports(spark, table)))
-    assert not observations.upsert_current_reports(raw, table)
+    observations.upsert_current_reports(raw, table)
     assert len(tables.live_batches(spark, table)) == 1
     same_rows(before, rows(observations.current_reports(spark, sf0001)))
