@@ -100,9 +100,19 @@ def to_long(
     parts = []
     for start in range(0, len(pairs), width):
         chunk = pairs[start : start + width]
-        cells = comma(f"struct({date_lit(d)} AS day, {ident(c)} AS {ident(value)})" for c, d in chunk)
-        items = comma(_keys_sql(keys) + [f"inline(array({cells}))"])
-        parts.append(spark.sql(f"SELECT {items} FROM {{t}}", t=wide))
+        consecutive = all(b[1] - a[1] == dt.timedelta(days=1) for a, b in zip(chunk, chunk[1:]))
+        if consecutive:
+            # Consecutive days: explode the cells with their position and add the
+            # position to the first day; smaller generated code than one struct per day.
+            cells = comma(ident(c) for c, _ in chunk)
+            items = comma(
+                _keys_sql(keys) + [f"date_add({date_lit(chunk[0][1])}, pos) AS day", f"cell AS {ident(value)}"]
+            )
+            query = f"SELECT {items} FROM {{t}} LATERAL VIEW posexplode(array({cells})) cells AS pos, cell"
+        else:
+            cells = comma(f"struct({date_lit(d)} AS day, {ident(c)} AS {ident(value)})" for c, d in chunk)
+            query = f"SELECT {comma(_keys_sql(keys) + [f'inline(array({cells}))'])} FROM {{t}}"
+        parts.append(spark.sql(query, t=wide))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
