@@ -23,15 +23,31 @@ def calendar_pairs(days: Sequence[tuple[str, dt.date]]) -> list[tuple[str, str,
     return out
 
 
-def falls_sql(days: Sequence[tuple[str, dt.date]], prefix: str = "") -> str:
+def falls_sql(days: Sequence[tuple[str, dt.date]]) -> str:
     """Array of ``struct(day, previous, value)`` for every day whose cell is
-    smaller than the previous calendar day's, both non-NULL."""
+    smaller than the previous calendar day's, both non-NULL.
+
+    When the day columns are consecutive (the usual case) the cells become one
+    array, compared with itself shifted by a day; otherwise each comparable pair
+    is spelled out.
+    """
     pairs = calendar_pairs(days)
     if not pairs:
         return "filter(array(struct(CAST(NULL AS DATE) AS day, CAST(NULL AS BIGINT) AS previous, CAST(NULL AS BIGINT) AS value)), x -> false)"
+    consecutive = len(pairs) == len(days) - 1
+    if consecutive:
+        n = len(days)
+        cells = f"array({comma(ident(c) for c, _ in days)})"
+        shifted = (
+            f"arrays_zip(sequence({date_lit(days[1][1])}, {date_lit(days[-1][1])}, INTERVAL 1 DAY), "
+            f"slice({cells}, 1, {n - 1}), slice({cells}, 2, {n - 1}))"
+        )
+        return (
+            f"transform(filter({shifted}, x -> x.`2` < x.`1`), "
+            "x -> struct(x.`0` AS day, x.`1` AS previous, x.`2` AS value))"
+        )
     cells = comma(
-        f"struct({date_lit(d)} AS day, {prefix}{ident(p)} AS previous, {prefix}{ident(c)} AS value)"
-        for p, c, d in pairs
+        f"struct({date_lit(d)} AS day, {ident(p)} AS previous, {ident(c)} AS value)" for p, c, d in pairs
     )
     return f"filter(array({cells}), x -> x.value < x.previous)"
 
