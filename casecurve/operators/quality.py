@@ -64,5 +64,6 @@ def changed_cells_sql(names: Sequence[str], left: str, right: str) -> str:
     ``right`` (a NULL against a value differs; NULL against NULL does not)."""
     if not names:
         return "0"
-    flags = comma(f"NOT ({left}.{ident(c)} <=> {right}.{ident(c)})" for c in names)
-    return f"size(filter(array({flags}), x -> x))"
+    a = f"array({comma(f'{left}.{ident(c)}' for c in names)})"
+    b = f"array({comma(f'{right}.{ident(c)}' for c in names)})"
+    return f"size(filter(arrays_zip({a}, {b}), x -> NOT (x.`0` <=> x.`1`)))"
