@@ -106,9 +106,9 @@ def to_long(
             # position to the first day; smaller generated code than one struct per day.
             cells = comma(ident(c) for c, _ in chunk)
             items = comma(
-                _keys_sql(keys) + [f"date_add({date_lit(chunk[0][1])}, pos) AS day", f"cell AS {ident(value)}"]
+                _keys_sql(keys) + [f"date_add({date_lit(chunk[0][1])}, _pos) AS day", f"_cell AS {ident(value)}"]
             )
-            query = f"SELECT {items} FROM {{t}} LATERAL VIEW posexplode(array({cells})) cells AS pos, cell"
+            query = f"SELECT {items} FROM {{t}} LATERAL VIEW posexplode(array({cells})) _cells AS _pos, _cell"
         else:
             cells = comma(f"struct({date_lit(d)} AS day, {ident(c)} AS {ident(value)})" for c, d in chunk)
             query = f"SELECT {comma(_keys_sql(keys) + [f'inline(array({cells}))'])} FROM {{t}}"
