@@ -28,6 +28,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "country_growth_matrix": growth.country_growth_matrix,
     "country_totals_joined": outcomes.country_totals_joined,
     "outcome_ratios": outcomes.outcome_ratios,
+    "state_outcome_ratios": outcomes.state_outcome_ratios,
     "country_monthly_totals": outcomes.country_monthly_totals,
     "state_deaths_per_capita": outcomes.state_deaths_per_capita,
     "series_snapshot": series.series_snapshot,

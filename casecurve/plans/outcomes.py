@@ -118,3 +118,23 @@ def state_deaths_per_capita(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     )
     return sums.select(F.col(PROVINCE).alias("state"), "deaths", "population", per_100k.alias("per_100k"))
 
+
+
+def state_outcome_ratios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+    """Per state, deaths per confirmed case on ``as_of`` from the county series,
+    as the printed ratio text, ranked like ``outcome_ratios``.
+
+    Each series is summed per state (exact text) before the join, and only
+    states named in both series are kept.
+    """
+    confirmed = total_at(load_dataset(spark, data_dir, "confirmed_US"), [PROVINCE], as_of, "confirmedCases")
+    deaths = total_at(load_dataset(spark, data_dir, "deaths_US"), [PROVINCE], as_of, "deaths")
+    joined = join_totals([confirmed, deaths], PROVINCE, "inner")
+    ratios = joined.select(
+        F.col(PROVINCE).alias("state"),
+        "confirmedCases",
+        "deaths",
+        ratio_text("deaths", "confirmedCases").alias("deaths/confirmed"),
+    )
+    order = [F.col("`deaths/confirmed`").desc_nulls_last(), F.col("state").asc_nulls_last()]
+    return top_ranked(ratios, order, limit).select("rank", "state", "confirmedCases", "deaths", "deaths/confirmed")
