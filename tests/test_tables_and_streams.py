@@ -63,7 +63,11 @@ def test_stream_resumes_without_loss_or_doubling(spark, sf0001, scratch):
 def test_stream_country_totals_replace_revisions(spark, sf0001, scratch):
     feed_dir = f"{scratch}/feed"
     split_feed(f"{sf0001}/daily_reports.parquet", feed_dir, 3)
-    got = rows(report_streams.observations_stream_country_totals(spark, feed_dir, out_dir=f"{scratch}/out", files_per_batch=1))
+    got = rows(
+        report_streams.observations_stream_country_totals(
+            spark, feed_dir, out_dir=f"{scratch}/out", files_per_batch=1, compact_every=2
+        )
+    )
     same_rows(got, rows(observations.observations_country_daily(spark, sf0001)))
 
 
