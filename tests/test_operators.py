@@ -71,3 +71,13 @@ def test_catalog_exposes_each_dataset_to_sql(spark, sf0001):
     assert set(catalog) == {"confirmed", "confirmed_US", "deaths", "deaths_US", "recovered", "recovered_edit"}
     for name, count in catalog.items():
         assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == count
+
+
+def test_command_line_writes_a_job(spark, sf0001, scratch):
+    from casecurve.__main__ import main
+
+    out = f"{scratch}/most_confirmed"
+    assert main(["most_confirmed", sf0001, "--out", out, "--param", "limit=3", "--param", "as_of=2021-05-01"]) == 0
+    got = spark.read.parquet(out).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == [1, 2, 3]
+    assert got[0]["confirmedCases"] >= got[1]["confirmedCases"] >= got[2]["confirmedCases"]
