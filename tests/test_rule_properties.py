@@ -52,3 +52,36 @@ def test_ratio_text_property(spark, pairs):
     got = [r[0] for r in df.select(ratio_text("n", "d")).collect()]
     for (n, d), text in zip(pairs, got):
         assert text == expected_ratio(n, d), (n, d)
+
+
+rates = st.one_of(st.none(), st.sampled_from([-50.0, -0.5, 0.0, 0.0, 1.5, 10.0, 10.0, 250.0]), st.floats(-100, 1000))
+
+
+def brute_extremes(rows, n):
+    """Per period: n largest rates >= 0 and n smallest rates, ties to the name."""
+    out = []
+    for period in sorted({p for p, _, _ in rows}):
+        present = [(k, r) for p, k, r in rows if p == period and r is not None]
+        top = sorted((x for x in present if x[1] >= 0), key=lambda x: (-x[1], x[0]))[:n]
+        low = sorted(present, key=lambda x: (x[1], x[0]))[:n]
+        out += [(period, "max", i + 1, k, r) for i, (k, r) in enumerate(top)]
+        out += [(period, "min", i + 1, k, r) for i, (k, r) in enumerate(low)]
+    return sorted(out)
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 3), rates), min_size=1, max_size=60),
+    st.integers(1, 6),
+)
+def test_extremes_property(spark, cells, n):
+    from casecurve.operators.ranking import extremes
+
+    # One made-up name per cell, so names are unique within a period.
+    rows = [(p, f"k{i:03d}", r) for i, (p, r) in enumerate(cells)]
+    df = spark.createDataFrame(rows, "p int, k string, growth_pct double")
+    got = sorted(
+        (r["p"], r["direction"], r["rank"], r["k"], r["growth_pct"])
+        for r in extremes(df, ["p"], ["k"], n=n).collect()
+    )
+    assert got == brute_extremes(rows, n)
