@@ -85,3 +85,61 @@ def test_extremes_property(spark, cells, n):
         for r in extremes(df, ["p"], ["k"], n=n).collect()
     )
     assert got == brute_extremes(rows, n)
+
+
+# Made-up report fields: readable and unreadable day texts and stamps.
+day_texts = st.sampled_from(["05/01/2021", "05/02/2021", "5/2/2021", "TBD", None])
+stamp_texts = st.sampled_from(
+    ["5/2/2021 9:05", "2021-05-02T10:00:00", "2021-05-02 10:00:00", "2021-05-03 01:00:00", "junk", None]
+)
+STAMPS = {
+    "5/2/2021 9:05": (2021, 5, 2, 9, 5, 0),
+    "2021-05-02T10:00:00": (2021, 5, 2, 10, 0, 0),
+    "2021-05-02 10:00:00": (2021, 5, 2, 10, 0, 0),
+    "2021-05-03 01:00:00": (2021, 5, 3, 1, 0, 0),
+}
+
+
+def brute_current(reports):
+    """Per readable day and region: latest readable stamp, then larger serial."""
+    best = {}
+    for sno, day, province, country, stamp, confirmed in reports:
+        if day not in ("05/01/2021", "05/02/2021"):
+            continue
+        key = (day, province, country)
+        rank = (STAMPS.get(stamp, (0,)), sno)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, sno, confirmed)
+    return sorted(((k[0], k[1], k[2], v[1], v[2]) for k, v in best.items()), key=_nulls_last)
+
+
+def _nulls_last(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(
+        st.tuples(day_texts, st.sampled_from(["North", None]), st.sampled_from(["Arvia", None]), stamp_texts,
+                  st.one_of(st.none(), st.floats(0, 100))),
+        min_size=1,
+        max_size=40,
+    ),
+    st.integers(0, 3),
+)
+def test_current_reports_property(spark, cells, copies):
+    from casecurve.operators import observations as rules
+    from casecurve.sources.reports import REPORT_SCHEMA
+
+    reports = [(i + 1, d, p, c, s, v) for i, (d, p, c, s, v) in enumerate(cells)]
+    # Exact copies share a serial number and must not change the winner.
+    reports += reports[:copies]
+    df = spark.createDataFrame([(sno, d, p, c, s, v, None, None) for sno, d, p, c, s, v in reports], REPORT_SCHEMA)
+    got = sorted(
+        (
+            (r["day"].strftime("%m/%d/%Y"), r["province_state"], r["country_region"], r["sno"], r["confirmed"])
+            for r in rules.current_reports(df).collect()
+        ),
+        key=_nulls_last,
+    )
+    assert got == brute_current(reports)
