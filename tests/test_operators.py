@@ -81,3 +81,22 @@ def test_command_line_writes_a_job(spark, sf0001, scratch):
     got = spark.read.parquet(out).orderBy("rank").collect()
     assert [r["rank"] for r in got] == [1, 2, 3]
     assert got[0]["confirmedCases"] >= got[1]["confirmedCases"] >= got[2]["confirmedCases"]
+
+
+def test_falls_and_changes_across_a_gap_in_days(spark):
+    from casecurve.operators.measures import daily_change, long_totals
+    from casecurve.plans.quality import decreases
+
+    # Made-up series with no column for 2020-01-03: the 4th is compared with nothing.
+    wide = spark.createDataFrame(
+        [("N", "A", 10, 8, 3), ("N", "A", 10, 8, 3), (None, "B", 5, None, 1)],
+        "province_state string, country_region string, d2020_01_01 bigint, d2020_01_02 bigint, d2020_01_04 bigint",
+    )
+    falls = [tuple(r) for r in decreases(wide, "t").collect()]
+    assert falls == [("t", "N", "A", dt.date(2020, 1, 2), 10, 8, 2)]
+    totals = long_totals(wide, {"country_region": "country"}, value="total")
+    got = {(r["country"], r["day"]): (r["total"], r["new_cases"]) for r in daily_change(totals, ["country"], dt.date(2020, 1, 1)).collect()}
+    assert got[("A", dt.date(2020, 1, 1))] == (20, 20)
+    assert got[("A", dt.date(2020, 1, 2))] == (16, -4)
+    assert got[("A", dt.date(2020, 1, 4))] == (6, None)
+    assert got[("B", dt.date(2020, 1, 2))] == (None, None)
