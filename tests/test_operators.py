@@ -100,3 +100,22 @@ def test_falls_and_changes_across_a_gap_in_days(spark):
     assert got[("A", dt.date(2020, 1, 2))] == (16, -4)
     assert got[("A", dt.date(2020, 1, 4))] == (6, None)
     assert got[("B", dt.date(2020, 1, 2))] == (None, None)
+
+
+def test_report_batch_writes_the_four_menu_reports(spark, sf0001, scratch):
+    from casecurve.plans import batch, growth, outcomes, rankings
+    from conftest import rows, same_rows
+
+    listing = {r["report"]: (r["path"], r["rows"]) for r in batch.report_batch(spark, sf0001, out_dir=scratch).collect()}
+    jobs = {
+        "most_confirmed": rankings.most_confirmed,
+        "most_deaths": rankings.most_deaths,
+        "state_growth_extremes": growth.growth_extremes_report,
+        "outcome_ratios": outcomes.outcome_ratios,
+    }
+    assert set(listing) == set(jobs)
+    for name, job in jobs.items():
+        path, count = listing[name]
+        written = rows(spark.read.parquet(path))
+        assert len(written) == count
+        same_rows(written, rows(job(spark, sf0001)))
