@@ -52,3 +52,16 @@ def test_growth_reads_month_starts_only_and_limits_per_partition(spark, sf0001):
     assert "WindowGroupLimit" in text
     scans = [line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]
     assert len(scans) == 1
+
+
+def test_report_to_series_join_is_not_broadcast_on_an_estimate(spark, sf0001):
+    df = observations.observations_series_reconcile(spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in final
+
+
+def test_all_day_unpivots_keep_scans_vectorised(spark, sf0001):
+    text = plan(series.daily_new_cases(spark, sf0001))
+    scans = [line for line in text.splitlines() if line.startswith("Batched:")]
+    assert scans and all(line.strip() == "Batched: true" for line in scans)
