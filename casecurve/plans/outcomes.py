@@ -26,7 +26,12 @@ from casecurve.schema import (
 from casecurve.sources.series import load_dataset
 
 
-def country_totals_joined(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, fmt: str = "parquet") -> DataFrame:
+def country_totals_joined(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Per country present (by exact name) in all three series, the confirmed,
     deaths and recovered totals on ``as_of``. The NULL country drops."""
     confirmed = total_at(load_dataset(spark, data_dir, "confirmed", fmt), [COUNTRY], as_of, "confirmedCases")
@@ -36,7 +41,13 @@ def country_totals_joined(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return joined.select(F.col(COUNTRY).alias("country"), "confirmedCases", "deaths", "recoveredPeople")
 
 
-def outcome_ratios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20, fmt: str = "parquet") -> DataFrame:
+def outcome_ratios(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    limit: int = 20,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Per country, deaths/confirmed, recovered/confirmed and deaths/recovered as
     printed percentages, ranked by the deaths/confirmed text descending.
 
@@ -120,7 +131,12 @@ def state_deaths_per_capita(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
 
 
-def state_outcome_ratios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+def state_outcome_ratios(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    limit: int = 20,
+) -> DataFrame:
     """Per state, deaths per confirmed case on ``as_of`` from the county series,
     as the printed ratio text, ranked like ``outcome_ratios``.
 

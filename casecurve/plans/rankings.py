@@ -23,25 +23,48 @@ def ranked_totals(wide: DataFrame, key: str, label: str, measure: str, as_of, li
     return top_ranked(totals, order, limit).select("rank", label, measure)
 
 
-def most_confirmed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20, fmt: str = "parquet") -> DataFrame:
+def most_confirmed(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    limit: int = 20,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Countries with the most confirmed cases on ``as_of``, from the global series."""
     wide = load_dataset(spark, data_dir, "confirmed", fmt)
     return ranked_totals(wide, COUNTRY, "country", "confirmedCases", as_of, limit)
 
 
-def most_deaths(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20, fmt: str = "parquet") -> DataFrame:
+def most_deaths(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    limit: int = 20,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Countries with the most deaths on ``as_of``, from the global series."""
     wide = load_dataset(spark, data_dir, "deaths", fmt)
     return ranked_totals(wide, COUNTRY, "country", "deaths", as_of, limit)
 
 
-def most_recovered(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20, fmt: str = "parquet") -> DataFrame:
+def most_recovered(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    limit: int = 20,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Countries with the most recoveries on ``as_of``, from the edited recovered series."""
     wide = load_dataset(spark, data_dir, "recovered_edit", fmt)
     return ranked_totals(wide, COUNTRY, "country", "recoveries", as_of, limit)
 
 
-def most_confirmed_states(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+def most_confirmed_states(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    limit: int = 20,
+) -> DataFrame:
     """States with the most confirmed cases on ``as_of``, summed over their counties
     (unassigned and out-of-state rows included)."""
     wide = load_dataset(spark, data_dir, "confirmed_US")
@@ -54,7 +77,12 @@ def most_deaths_states(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return ranked_totals(wide, PROVINCE, "state", "deaths", as_of, limit)
 
 
-def most_confirmed_counties(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+def most_confirmed_counties(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    limit: int = 20,
+) -> DataFrame:
     """Counties (each unit of the county series) with the most confirmed cases on
     ``as_of`` across the whole country; ties go to the smaller uid."""
     wide = load_dataset(spark, data_dir, "confirmed_US")
@@ -66,7 +94,12 @@ def most_confirmed_counties(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return top_ranked(units, order, limit).select("rank", "uid", "county", "state", "confirmedCases")
 
 
-def top_distinct_county_confirmed(spark: SparkSession, data_dir: str, k: int = 5, as_of=DEFAULT_AS_OF) -> DataFrame:
+def top_distinct_county_confirmed(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
     """The ``k`` largest distinct county-level confirmed totals on ``as_of``."""
     wide = load_dataset(spark, data_dir, "confirmed_US")
     (col,) = require_days(wide, [as_of])

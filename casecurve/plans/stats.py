@@ -73,7 +73,12 @@ def trend_fit_sql(days: list[dt.date]) -> str:
     return f"aggregate({usable}, {zero}, {step})"
 
 
-def state_trend_fit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, window_days: int = 28) -> DataFrame:
+def state_trend_fit(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    window_days: int = 28,
+) -> DataFrame:
     """Per state, ``y = intercept + slope * x`` fitted by least squares to
     ``y = ln(1 + total)`` over the ``window_days`` days ending at ``as_of``
     (x = days since the window's first day), and the doubling time ln 2 / slope.
