@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecurve.llm.mixing import Mix
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
 
@@ -28,3 +29,9 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words the mix of all sources takes, beside its source's target."""
+    taken = Mix(table(spark, data_dir, "documents")).taken().withColumnRenamed("id", "doc_id")
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
