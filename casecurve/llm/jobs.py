@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casecurve.llm.mixing import Mix
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
+from casecurve.llm.toxicity import toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +36,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words the mix of all sources takes, beside its source's target."""
     taken = Mix(table(spark, data_dir, "documents")).taken().withColumnRenamed("id", "doc_id")
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def held_out(id_column: str, parts: int, part: int):
+    """Whether a document belongs to the held-out part, by a checksum of its id."""
+    return F.crc32(F.col(id_column).cast("string")) % parts == part
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score, learned from the labelled documents that are not held out."""
+    labels = table(spark, data_dir, "labels").where(~held_out("doc_id", 3, 1))
+    scores = toxicity(table(spark, data_dir, "documents"), labels)
+    return scores.select(
+        F.col("id").alias("doc_id"),
+        F.coalesce(held_out("id", 3, 1), F.lit(False)).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"),
+    )
