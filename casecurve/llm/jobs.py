@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecurve.llm.language_model import model_scores
 from casecurve.llm.mixing import Mix
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
@@ -53,3 +54,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"),
     )
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a language model of the documents that are not held out."""
+    part = "crc32(CAST(id AS STRING)) % 7"
+    return model_scores(table(spark, data_dir, "documents"), f"{part} = 2", f"{part} = 3").withColumnRenamed("id", "doc_id")
