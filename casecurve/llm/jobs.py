@@ -13,6 +13,7 @@ from casecurve.llm.language_model import model_scores
 from casecurve.llm.mixing import Mix
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
+from casecurve.llm.personal_data import personal_data
 from casecurve.llm.toxicity import toxicity
 
 
@@ -60,3 +61,13 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log10 probability under a language model of the documents that are not held out."""
     part = "crc32(CAST(id AS STRING)) % 7"
     return model_scores(table(spark, data_dir, "documents"), f"{part} = 2", f"{part} = 3").withColumnRenamed("id", "doc_id")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts of its e-mail and network addresses, card and phone numbers, and all spans found."""
+    found = personal_data(table(spark, data_dir, "documents"))
+    basic = ("email", "ip", "card", "phone")
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["name"], s["start"], s["end"])))
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.name = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in basic]
+    base = listed(F.filter("spans", lambda s: s["name"].isin(*basic)))
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
