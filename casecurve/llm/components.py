@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,47 @@ def connected_groups(links: DataFrame) -> DataFrame:
         groups = groups.select("node", F.coalesce("top", "root").alias("root"))
     smallest = groups.groupBy("root").agg(F.min("node").alias("component"))
     return stored(groups.join(smallest, "root").select("node", "component"), "groups")
+
+
+def links_in_lists(postings: DataFrame, alike: Callable[[str, str], str], confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Confirmed links between members of the same list, enough to connect all that belongs together.
+
+    ``postings`` has a list's ``token``, a member's ``node`` and a struct ``info`` about it.
+    ``alike`` gives the SQL condition under which two such structs may be linked at all;
+    ``confirmed`` keeps the linked ones among pairs of nodes ``a`` and ``b``.
+
+    Each list is first compared with one of its members: a group of near copies then hangs
+    together without all its pairs. This is repeated, with other members, as long as it
+    saves much; then all pairs that are not connected yet are compared.
+    """
+    apart, links, order, rows_left = postings.withColumn("component", F.col("node")), None, "node", None
+    while True:
+        middle = apart.groupBy("token").agg(F.expr(f"min_by(struct(node, info, component), {order})").alias("m"))
+        pairs = apart.join(middle, "token").where("component <> m.component").where(alike("info", "m.info"))
+        found = stored(confirmed(pairs.select(*_ordered("node", "m.node")).distinct()), "confirmed")
+        links = found if links is None else links.union(found)
+        apart = stored(_still_apart(postings, connected_groups(links)), "apart")
+        before, rows_left = rows_left, apart.agg(F.coalesce(F.sum("others"), F.lit(0))).first()[0]
+        if rows_left <= 50 * apart.count() or (before is not None and rows_left > before // 2):
+            break
+        order = f"xxhash64(node, token, {rows_left})"
+    other = apart.select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "info", "component")))
+    pairs = apart.where("component <> main").join(other, "token").where("component <> component_b").where(alike("info", "info_b"))
+    return links.union(stored(confirmed(pairs.select(*_ordered("node", "node_b")).distinct()), "confirmed"))
+
+
+def _ordered(a: str, b: str):
+    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
+
+
+def _still_apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The posting lists whose members are not all connected.
+
+    Adds each member's component, the list's largest component (``main``) and the
+    number of members to compare it with: all ``others``, unless it is in the largest.
+    """
+    placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = placed.groupBy("token", "component").agg(F.count("*").alias("size"))
+    lists = parts.groupBy("token").agg(F.max_by("component", "size").alias("main"), F.sum("size").alias("size"), F.count("*").alias("parts"))
+    others = F.when(F.col("component") == F.col("main"), 0).otherwise(F.col("size"))
+    return placed.join(lists.where("parts > 1"), "token").select("token", "node", "info", "component", "main", others.alias("others"))

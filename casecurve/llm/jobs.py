@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.llm.language_model import model_scores
+from casecurve.llm.line_duplicates import duplicate_lines
 from casecurve.llm.mixing import Mix
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
@@ -71,3 +72,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.expr(f"CAST(size(filter(spans, s -> s.name = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in basic]
     base = listed(F.filter("spans", lambda s: s["name"].isin(*basic)))
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_copies_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line of five words or more: its group of near copies and whether it is the one to keep."""
+    return duplicate_lines(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

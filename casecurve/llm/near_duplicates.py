@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecurve.llm.components import connected_groups
+from casecurve.llm.components import connected_groups, links_in_lists
 from casecurve.llm.hashing import WordHasher, as_bytes, in_chunks, mix
 from casecurve.llm.storage import stored
 
@@ -200,41 +200,5 @@ def _links(rows, sketches, classes, words, percent, coordinates) -> DataFrame:
         pairs = pairs.select("a", "b", "shingles_a", "shingles_b")
         return pairs.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long")
 
-    def alike(a: str, b: str):
-        """Whether two sizes allow the similarity at all."""
-        return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
-
-    # Compare each posting list with one of its members first: a group of near copies
-    # then hangs together without all its pairs. This is repeated, with other members,
-    # as long as it saves much; then all pairs that are not connected yet are compared.
-    apart, links, order, rows_left = postings.withColumn("component", F.col("node")), None, "node", None
-    while True:
-        middle = apart.groupBy("token").agg(F.expr(f"min_by(struct(node, n, component), {order})").alias("m"))
-        pairs = apart.join(middle, "token").where("component <> m.component").where(alike("n", "m.n"))
-        found = stored(confirmed(pairs.select(*_ordered("node", "m.node")).distinct()), "confirmed")
-        links = found if links is None else links.union(found)
-        apart = stored(_still_apart(postings, connected_groups(links)), "apart")
-        before, rows_left = rows_left, apart.agg(F.coalesce(F.sum("others"), F.lit(0))).first()[0]
-        if rows_left <= 50 * apart.count() or (before is not None and rows_left > before // 2):
-            break
-        order = f"xxhash64(node, token, {rows_left})"
-    other = apart.select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")))
-    pairs = apart.where("component <> main").join(other, "token").where("component <> component_b").where(alike("n", "n_b"))
-    return links.union(stored(confirmed(pairs.select(*_ordered("node", "node_b")).distinct()), "confirmed"))
-
-
-def _ordered(a: str, b: str):
-    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
-
-
-def _still_apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The posting lists whose members are not all connected.
-
-    Adds each member's component, the list's largest component (``main``) and the
-    number of members to compare it with: all ``others``, unless it is in the largest.
-    """
-    placed = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("token", "component").agg(F.count("*").alias("size"))
-    lists = parts.groupBy("token").agg(F.max_by("component", "size").alias("main"), F.sum("size").alias("size"), F.count("*").alias("parts"))
-    others = F.when(F.col("component") == F.col("main"), 0).otherwise(F.col("size"))
-    return placed.join(lists.where("parts > 1"), "token").select("token", "node", "n", "component", "main", others.alias("others"))
+    alike = lambda a, b: f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
+    return links_in_lists(postings.select("token", "node", F.struct("n").alias("info")), alike, confirmed)
