@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecurve.llm.embedding_duplicates import linked_vectors
 from casecurve.llm.language_model import model_scores
 from casecurve.llm.line_duplicates import duplicate_lines
 from casecurve.llm.mixing import Mix
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
 from casecurve.llm.personal_data import personal_data
+from casecurve.llm.top_k import highest_products
 from casecurve.llm.toxicity import toxicity
 
 
@@ -77,3 +79,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line of five words or more: its group of near copies and whether it is the one to keep."""
     return duplicate_lines(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner products."""
+    return highest_products(table(spark, data_dir, "embeddings"), "id % 50 = 0")
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: how many others are linked with it by a cosine of 0.9, its group and whether it is kept."""
+    return linked_vectors(table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
