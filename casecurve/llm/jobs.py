@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecurve.llm.archives import capture_history, write_archives
 from casecurve.llm.embedding_duplicates import linked_vectors
 from casecurve.llm.language_model import model_scores
 from casecurve.llm.line_duplicates import duplicate_lines
@@ -16,6 +17,7 @@ from casecurve.llm.mixing import Mix
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
 from casecurve.llm.personal_data import personal_data
+from casecurve.llm.storage import new_folder
 from casecurve.llm.top_k import highest_products
 from casecurve.llm.toxicity import toxicity
 
@@ -89,3 +91,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding: how many others are linked with it by a cosine of 0.9, its group and whether it is kept."""
     return linked_vectors(table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into WARC files, and return what the archives hold of each."""
+    path = new_folder(spark, "archives")
+    write_archives(table(spark, data_dir, "pages"), path)
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "key", "history")
+    return capture_history(spark, path).select(*columns)
