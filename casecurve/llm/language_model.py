@@ -121,12 +121,15 @@ def _answers(table):
     cut = lambda values: [values[which[i:j]].astype(np.int32).tobytes() for i, j in zip(sizes[:-1].tolist(), sizes[1:].tolist())]
     first = np.zeros(len(keys), dtype=np.int64)
     total = lambda x: pa.array(np.concatenate(([int(x)], first[1:])))
+    # Only held-out documents take their own counts out.
+    own = [x if r == HELD_OUT else b"" for x, r in zip(cut(held), table.column("role").to_pylist())]
     return pa.table(
         {
             "slot": table.column("slot"),
             "batch": table.column("batch"),
+            "role": table.column("role"),
             "seen": pa.array(cut(seen), pa.binary()),
-            "held": pa.array(cut(held), pa.binary()),
+            "held": pa.array(own, pa.binary()),
             "distinct": total(np.count_nonzero(seen)),
             "tokens": total(seen.sum()),
             "held_tokens": total(held.sum()),
@@ -134,17 +137,16 @@ def _answers(table):
     )
 
 
-def _counted(rows, buckets: int):
-    """Each batch with its counts: of words and pairs, in all training documents and in held-out ones."""
+def _counted(rows, buckets: int, name: str = "seen"):
+    """Each batch with its counts of words and of pairs, in all training documents or in held-out ones."""
     for r in rows:
         batch = Batch(r["lengths"], r["tokens"], r["vocabulary"])
         answers = sorted(r["answers"], key=lambda a: a["slot"])
         counts = []
         for pairs, (keys, order, _, _) in enumerate(batch.questions(buckets)):
-            for name in ("seen", "held"):
-                values = np.empty(len(keys), dtype=np.int64)
-                values[order] = np.frombuffer(b"".join(a[name] for a in answers if a["slot"] % 2 == pairs), dtype=np.int32)
-                counts.append(values)
+            values = np.empty(len(keys), dtype=np.int64)
+            values[order] = np.frombuffer(b"".join(a[name] for a in answers if a["slot"] % 2 == pairs), dtype=np.int32)
+            counts.append(values)
         yield r, batch, counts
 
 
@@ -161,8 +163,9 @@ def _histogram(batches, buckets: int, total: int, distinct: int):
     import pyarrow as pa
 
     for rows in batches:
-        for _, batch, (seen, held, seen_pairs, held_pairs) in _counted(rows.to_pylist(), buckets):
-            level, after, alone, equal = shares(batch, seen - held, seen_pairs - held_pairs, total, distinct)
+        rows = rows.to_pylist()
+        for (_, batch, seen), (_, _, held) in zip(_counted(rows, buckets), _counted(rows, buckets, "held")):
+            level, after, alone, equal = shares(batch, *(s - h for s, h in zip(seen, held)), total, distinct)
             cell = lambda p: np.round(8 * np.log2(1 + p / equal)).astype(np.int64)
             cells, n = np.unique(np.stack((level, cell(after), cell(alone))), axis=1, return_counts=True)
             yield pa.RecordBatch.from_arrays([*map(pa.array, cells), pa.array(n)], ["level", "after", "alone", "n"])
@@ -193,7 +196,7 @@ def _scores(batches, buckets: int, total: int, distinct: int, weights: np.ndarra
     import pyarrow as pa
 
     for rows in batches:
-        for r, batch, (seen, _, seen_pairs, _) in _counted(rows.to_pylist(), buckets):
+        for r, batch, (seen, seen_pairs) in _counted(rows.to_pylist(), buckets):
             level, after, alone, equal = shares(batch, seen, seen_pairs, total, distinct)
             w = weights[level]
             starts = np.cumsum(batch.lengths) - batch.lengths
@@ -241,17 +244,21 @@ def model_scores(
     questions = batches.mapInArrow(lambda b: _questions(b, buckets), "slot long, batch long, role int, keys binary, counts binary")
     answers = stored(
         questions.groupBy("slot").applyInArrow(
-            _answers, "slot long, batch long, seen binary, held binary, distinct long, tokens long, held_tokens long"
+            _answers, "slot long, batch long, role int, seen binary, held binary, distinct long, tokens long, held_tokens long"
         ),
         "answers",
     )
     sums = answers.where("slot % 2 = 0").agg(F.sum("distinct"), F.sum("tokens"), F.sum("held_tokens")).first()
     distinct, total, held_total = (x or 0 for x in sums)
-    gathered = answers.groupBy("batch").agg(F.collect_list(F.struct("slot", "seen", "held")).alias("answers"))
-    counted = batches.join(gathered, "batch")
-    cells = counted.where(f"role = {HELD_OUT}").mapInArrow(
+
+    def counted(condition: str, *columns: str) -> DataFrame:
+        """Batches with the answers to their questions."""
+        gathered = answers.where(condition).groupBy("batch").agg(F.collect_list(F.struct("slot", *columns)).alias("answers"))
+        return batches.where(condition).join(gathered, "batch")
+
+    cells = counted(f"role = {HELD_OUT}", "seen", "held").mapInArrow(
         lambda b: _histogram(b, buckets, total - held_total, distinct), "level long, after long, alone long, n long"
     )
     cells = cells.groupBy("level", "after", "alone").agg(F.sum("n")).collect()
     weights = mixture_weights([tuple(c) for c in cells])
-    return counted.mapInArrow(lambda b: _scores(b, buckets, total, distinct, weights), SCORES)
+    return counted("true", "seen").mapInArrow(lambda b: _scores(b, buckets, total, distinct, weights), SCORES)
