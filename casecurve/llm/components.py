@@ -48,19 +48,22 @@ def links_in_lists(postings: DataFrame, alike: Callable[[str, str], str], confir
     ``alike`` gives the SQL condition under which two such structs may be linked at all;
     ``confirmed`` keeps the linked ones among pairs of nodes ``a`` and ``b``.
 
-    Each list is first compared with one of its members: a group of near copies then hangs
-    together without all its pairs. This is repeated, with other members, as long as it
+    Each list has one of its members as its middle, and each node is first compared with one
+    middle of its lists: a group of near copies then hangs together without all its pairs. This is repeated, with other members, as long as it
     saves much; then all pairs that are not connected yet are compared.
     """
+    shared = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
+    postings = stored(postings.join(shared.select("token"), "token", "left_semi"), "lists")
     apart, links, order, rows_left = postings.withColumn("component", F.col("node")), None, "node", None
     while True:
         middle = apart.groupBy("token").agg(F.expr(f"min_by(struct(node, info, component), {order})").alias("m"))
         pairs = apart.join(middle, "token").where("component <> m.component").where(alike("info", "m.info"))
-        found = stored(confirmed(pairs.select(*_ordered("node", "m.node")).distinct()), "confirmed")
+        pairs = pairs.groupBy("node").agg(F.expr(f"min_by(m.node, {order.replace('node', 'm.node')})").alias("middle"))
+        found = stored(confirmed(pairs.select(*_ordered("node", "middle")).distinct()), "confirmed")
         links = found if links is None else links.union(found)
         apart = stored(_still_apart(postings, connected_groups(links)), "apart")
         before, rows_left = rows_left, apart.agg(F.coalesce(F.sum("others"), F.lit(0))).first()[0]
-        if rows_left <= 50 * apart.count() or (before is not None and rows_left > before // 2):
+        if rows_left <= 20 * apart.count() or (before is not None and rows_left > before // 2):
             break
         order = f"xxhash64(node, token, {rows_left})"
     other = apart.select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "info", "component")))

@@ -1,8 +1,9 @@
 """Near copies among documents: a join of MinHash signatures by their coordinates.
 
-Documents are sets of word shingles. A signature holds, for each of ``coordinates``
-hash functions, the smallest value over the set; two signatures agree in a coordinate
-with the sets' Jaccard similarity as the chance. Every document is posted under its
+Documents are sets of word shingles. A MinHash is the smallest value of a hash function
+over the set; two sets share it with their Jaccard similarity as the chance. Each of a
+signature's ``coordinates`` combines two of these, so unlike documents hardly ever agree
+in one. Every document is posted under its
 (coordinate, value) pairs. A pair of documents must agree in at least ``matches``
 coordinates, so it is enough to post a document under its rarest pairs (the prefix)
 and to skip all it has in common with many. Pairs found are confirmed on full sets.
@@ -24,11 +25,11 @@ _U = np.uint64
 _STEP = _U(0xD6E8FEB86659FD93)
 
 
-def least_matches(coordinates: int, similarity: float, missed: float = 1e-6) -> int:
-    """The most coordinates to ask for so that a pair at ``similarity`` is missed with a chance below ``missed``."""
+def least_matches(coordinates: int, chance: float, missed: float = 1e-6) -> int:
+    """The most matches to ask for, at this chance of each, so that a pair is missed less often than ``missed``."""
     below = 0.0
     for k in range(coordinates + 1):
-        below += math.comb(coordinates, k) * similarity**k * (1 - similarity) ** (coordinates - k)
+        below += math.comb(coordinates, k) * chance**k * (1 - chance) ** (coordinates - k)
         if below > missed:
             return max(k, 1)
     return coordinates
@@ -63,8 +64,8 @@ def _sketches(batches, words: int, coordinates: int):
     import pyarrow as pa
 
     hasher = WordHasher()
-    seeds = mix(np.arange(1, 2 * coordinates + 1, dtype=np.uint64))
-    flips, factors = seeds[:coordinates], seeds[coordinates:] | _U(1)
+    flips, factors = mix(np.arange(1, 4 * coordinates + 1, dtype=np.uint64)).reshape(2, coordinates, 2)
+    factors = factors | _U(1)
     for batch in batches:
         texts = as_bytes(batch.column(1))
         for part in in_chunks(texts):
@@ -77,8 +78,8 @@ def _sketches(batches, words: int, coordinates: int):
                 joined = np.concatenate([sets[i] for i in full])
                 starts = np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
                 for k in range(coordinates):
-                    values = ((joined ^ flips[k]) * factors[k]) >> _U(32)
-                    signatures[full, k] = np.minimum.reduceat(values, starts)
+                    least = [np.minimum.reduceat((joined ^ f) * g, starts) for f, g in zip(flips[k], factors[k])]
+                    signatures[full, k] = mix(least[0] * _STEP + least[1]) >> _U(32)
                 prints[0, full] = np.add.reduceat(joined, starts)
                 prints[1, full] = np.add.reduceat(mix(joined ^ _STEP), starts)
             flat = pa.array(signatures.view(np.int32).ravel())
@@ -126,7 +127,7 @@ def near_duplicates(
     text_column: str = "text",
     words: int = 5,
     percent: int = 80,
-    coordinates: int = 64,
+    coordinates: int = 32,
 ) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of ``percent`` or more.
 
@@ -179,7 +180,7 @@ def _postings(sketches: DataFrame, coordinates: int, matches: int) -> DataFrame:
 
 def _links(rows, sketches, classes, words, percent, coordinates) -> DataFrame:
     """Confirmed links between classes of equal sets, enough of them to connect all that belongs together."""
-    matches = least_matches(coordinates, percent / 100)
+    matches = least_matches(coordinates, (percent / 100) ** 2)
     nodes = sketches.join(classes.select("set_a", "set_b", F.col("node").alias("id")), ["set_a", "set_b", "id"], "left_semi")
     nodes = nodes.select(F.col("id").alias("node"), "n", "signature")
     postings = stored(_postings(nodes, coordinates, matches), "postings")
