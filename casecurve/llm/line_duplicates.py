@@ -57,6 +57,7 @@ def duplicate_lines(
     """
     lines = document_lines(documents, id_column, text_column).where("id IS NOT NULL")
     lines = lines.where(F.expr(f"plain RLIKE '^(?:[^ ]++ ){{{least_words - 1}}}[^ ]'")).withColumn("node", F.xxhash64("plain"))
+    lines = stored(lines, "plain-lines")
     hashes = stored(_simhashes(lines), "simhashes")
     block = lambda i: f"shiftright(bits, {12 * i}) & 4095"
     tokens = [f"shiftleft({k}L, 24) | shiftleft({block(i)}, 12) | ({block(j)})" for k, (i, j) in enumerate(combinations(range(5), 2))]
