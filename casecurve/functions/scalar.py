@@ -80,7 +80,7 @@ def growth_line(state: ColumnOrName, rate: ColumnOrName) -> Column:
     return F.when(name.isNotNull(), line)
 
 
-STRICT_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+STRICT_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def strict_day(text: ColumnOrName) -> Column:
@@ -90,8 +90,8 @@ def strict_day(text: ColumnOrName) -> Column:
     return F.when(t.rlike(STRICT_DAY), F.try_to_date(t, "MM/dd/yyyy"))
 
 
-_US_STAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-_ISO_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_US_STAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+_ISO_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def wall_clock(text: ColumnOrName) -> Column:

@@ -182,6 +182,7 @@ def reporting_regions_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
     raw = feed.read_reports(spark, reports_path(data_dir))
     dated = raw.select(
         strict_day("observation_date").alias("day"),
-        F.struct("province_state", "country_region").alias("region"),
+        # The sketch hashes NULL fields away, so the flags tell which name is missing.
+        F.struct("province_state", "country_region", F.isnull("province_state"), F.isnull("country_region")).alias("region"),
     ).where(F.col("day").isNotNull())
     return dated.groupBy("day").agg(F.approx_count_distinct("region", rsd).alias("regions"))

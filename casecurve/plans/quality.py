@@ -116,9 +116,13 @@ def series_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 def edit_diff(raw: DataFrame, edited: DataFrame) -> DataFrame:
     """Regions removed, added, or with changed day cells between two versions of
     a series. Identical repeated rows count once; regions match as exact text
-    with NULL matching NULL. Only the day columns both versions have are compared.
+    with NULL matching NULL. A day column that only one version has counts as
+    NULL in the other.
     """
-    shared = [c for c, _ in day_columns(raw) if c in set(edited.columns)]
+    shared = sorted({c for df in (raw, edited) for c, _ in day_columns(df)})
+    raw, edited = (
+        df.withColumns({c: F.lit(None).cast("long") for c in shared if c not in df.columns}) for df in (raw, edited)
+    )
     keep = [PROVINCE, COUNTRY, *shared]
     r = raw.select(*keep).dropDuplicates()
     e = edited.select(*keep).dropDuplicates()

@@ -56,21 +56,27 @@ def county_growth_quantiles(
     )
 
 
-def trend_fit_sql(days: list[dt.date]) -> str:
-    """Struct of ordinary least squares sums over the points (x, ln(1 + total))
-    of the row's day columns, x counting days from the first, skipping NULL and
-    negative totals."""
+def usable_points_sql(days: list[dt.date]) -> str:
+    """The row's day columns as points (x, t), x counting days from the first,
+    without NULL and negative totals."""
     points = comma(
         f"struct(CAST({i} AS DOUBLE) AS x, CAST({ident(day_column(d))} AS DOUBLE) AS t)"
         for i, d in enumerate(days)
     )
-    usable = f"filter(array({points}), p -> p.t IS NOT NULL AND p.t >= 0)"
+    return f"filter(array({points}), p -> p.t IS NOT NULL AND p.t >= 0)"
+
+
+def trend_fit_sql(points: str) -> str:
+    """Struct of ordinary least squares sums over the points (x, y), where
+    y = ln(1 + t) less its value at the first point: a flat series then sums to
+    exactly 0, without rounding noise."""
+    y = f"ln((1 + p.t) / (1 + {points}[0].t))"
     zero = "struct(0 AS n, 0.0D AS sx, 0.0D AS sy, 0.0D AS sxx, 0.0D AS sxy)"
     step = (
-        "(a, p) -> struct(a.n + 1 AS n, a.sx + p.x AS sx, a.sy + ln(1 + p.t) AS sy, "
-        "a.sxx + p.x * p.x AS sxx, a.sxy + p.x * ln(1 + p.t) AS sxy)"
+        f"(a, p) -> struct(a.n + 1 AS n, a.sx + p.x AS sx, a.sy + {y} AS sy, "
+        f"a.sxx + p.x * p.x AS sxx, a.sxy + p.x * {y} AS sxy)"
     )
-    return f"aggregate({usable}, {zero}, {step})"
+    return f"aggregate({points}, {zero}, {step})"
 
 
 def state_trend_fit(
@@ -90,12 +96,14 @@ def state_trend_fit(
     days = [last - dt.timedelta(days=window_days - 1 - i) for i in range(window_days)]
     totals = sum_by(load_dataset(spark, data_dir, "confirmed_US"), [PROVINCE], days)
     sums = totals.sparkSession.sql(
-        f"SELECT {ident(PROVINCE)} AS state, {trend_fit_sql(days)} AS s FROM {{t}}", t=totals
+        f"SELECT state, {trend_fit_sql('points')} AS s, ln(1 + get(points, 0).t) AS first_y "
+        f"FROM (SELECT {ident(PROVINCE)} AS state, {usable_points_sql(days)} AS points FROM {{t}})",
+        t=totals,
     )
     n = F.col("s.n")
     sx, sy, sxx, sxy = F.col("s.sx"), F.col("s.sy"), F.col("s.sxx"), F.col("s.sxy")
     slope = F.when(n >= 2, (n * sxy - sx * sy) / (n * sxx - sx * sx))
-    intercept = F.when(n >= 2, (sy - slope * sx) / n)
+    intercept = F.when(n >= 2, (sy - slope * sx) / n + F.col("first_y"))
     fitted = sums.select("state", n.cast("int").alias("days_used"), slope.alias("slope"), intercept.alias("intercept"))
     doubling = F.when(F.col("slope") > 0, F.lit(0.6931471805599453) / F.col("slope"))
     return fitted.withColumn("doubling_days", doubling)
@@ -116,8 +124,8 @@ def growth_profile_clusters(
     A county's profile is its growth in each period, scaled as
     ``asinh(growth_pct / 100)`` so that a few explosive rates from tiny bases do
     not dominate; a period without a rate counts as no growth. k-means (Spark
-    MLlib, distributed) iterates until the centres move less than ``tol`` or
-    ``max_iter`` passes are done. Rows: uid, county, state, cluster, periods
+    MLlib, distributed) iterates until the centres move less than ``tol``; where
+    ``max_iter`` passes are too few for that, it starts again with twice as many. Rows: uid, county, state, cluster, periods
     (number of periods with a rate).
     """
     from pyspark.ml.clustering import KMeans
@@ -138,7 +146,11 @@ def growth_profile_clusters(
     # k-means passes over its input once per iteration: materialise the profiles
     # once (in the shared checkpoint folder) instead of rescanning the series.
     features = features.checkpoint(eager=True)
-    model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features").fit(features)
+    while True:
+        model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features").fit(features)
+        if model.summary.numIter < max_iter:
+            break
+        max_iter *= 2
     clustered = model.transform(features)
     return clustered.select("uid", "county", "state", F.col("prediction").cast("int").alias("cluster"), "periods")
 
