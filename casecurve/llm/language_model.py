@@ -64,6 +64,13 @@ def _batches(batches, size: int):
             yield row(role)
 
 
+def _each_row(batches):
+    """Rows one by one: each holds some megabytes."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class Batch:
     """One batch's distinct words and pairs of words."""
 
@@ -94,16 +101,15 @@ def _questions(batches, buckets: int):
 
     names = ["slot", "batch", "role", "keys", "counts"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-    for rows in batches:
-        for r in rows.to_pylist():
-            batch, out = Batch(r["lengths"], r["tokens"], r["vocabulary"]), []
-            for pairs, (keys, _, edges, counts) in enumerate(batch.questions(buckets)):
-                # Within a bucket, half the hash is enough to tell pairs apart.
-                keys = keys.astype(np.uint32) if pairs else keys
-                for b, (i, j) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
-                    if i < j:
-                        out.append((2 * b + pairs, r["batch"], r["role"], keys[i:j].tobytes(), counts[i:j].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+    for r in _each_row(batches):
+        batch, out = Batch(r["lengths"], r["tokens"], r["vocabulary"]), []
+        for pairs, (keys, _, edges, counts) in enumerate(batch.questions(buckets)):
+            # Within a bucket, half the hash is enough to tell pairs apart.
+            keys = keys.astype(np.uint32) if pairs else keys
+            for b, (i, j) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
+                if i < j:
+                    out.append((2 * b + pairs, r["batch"], r["role"], keys[i:j].tobytes(), counts[i:j].tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
 
 def _answers(table):
@@ -137,17 +143,14 @@ def _answers(table):
     )
 
 
-def _counted(rows, buckets: int, name: str = "seen"):
-    """Each batch with its counts of words and of pairs, in all training documents or in held-out ones."""
-    for r in rows:
-        batch = Batch(r["lengths"], r["tokens"], r["vocabulary"])
-        answers = sorted(r["answers"], key=lambda a: a["slot"])
-        counts = []
-        for pairs, (keys, order, _, _) in enumerate(batch.questions(buckets)):
+def _counted(row: dict, batch: Batch, buckets: int, *names: str):
+    """A batch's counts of words and of pairs, in all training documents (``seen``) or in held-out ones (``held``)."""
+    answers = sorted(row["answers"], key=lambda a: a["slot"])
+    for pairs, (keys, order, _, _) in enumerate(batch.questions(buckets)):
+        for name in names:
             values = np.empty(len(keys), dtype=np.int64)
             values[order] = np.frombuffer(b"".join(a[name] for a in answers if a["slot"] % 2 == pairs), dtype=np.int32)
-            counts.append(values)
-        yield r, batch, counts
+            yield values
 
 
 def shares(batch: Batch, words: np.ndarray, pairs: np.ndarray, total: int, distinct: int):
@@ -162,13 +165,13 @@ def _histogram(batches, buckets: int, total: int, distinct: int):
     """How often held-out tokens have which estimates, on a fine logarithmic grid."""
     import pyarrow as pa
 
-    for rows in batches:
-        rows = rows.to_pylist()
-        for (_, batch, seen), (_, _, held) in zip(_counted(rows, buckets), _counted(rows, buckets, "held")):
-            level, after, alone, equal = shares(batch, *(s - h for s, h in zip(seen, held)), total, distinct)
-            cell = lambda p: np.round(8 * np.log2(1 + p / equal)).astype(np.int64)
-            cells, n = np.unique(np.stack((level, cell(after), cell(alone))), axis=1, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, cells), pa.array(n)], ["level", "after", "alone", "n"])
+    for r in _each_row(batches):
+        batch = Batch(r["lengths"], r["tokens"], r["vocabulary"])
+        seen, held, seen_pairs, held_pairs = _counted(r, batch, buckets, "seen", "held")
+        level, after, alone, equal = shares(batch, seen - held, seen_pairs - held_pairs, total, distinct)
+        cell = lambda p: np.round(8 * np.log2(1 + p / equal)).astype(np.int64)
+        cells, n = np.unique(np.stack((level, cell(after), cell(alone))), axis=1, return_counts=True)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, cells), pa.array(n)], ["level", "after", "alone", "n"])
 
 
 def mixture_weights(cells: list[tuple], levels: int = 64, rounds: int = 100) -> np.ndarray:
@@ -195,23 +198,24 @@ def mixture_weights(cells: list[tuple], levels: int = 64, rounds: int = 100) ->
 def _scores(batches, buckets: int, total: int, distinct: int, weights: np.ndarray):
     import pyarrow as pa
 
-    for rows in batches:
-        for r, batch, (seen, seen_pairs) in _counted(rows.to_pylist(), buckets):
-            level, after, alone, equal = shares(batch, seen, seen_pairs, total, distinct)
-            w = weights[level]
-            starts = np.cumsum(batch.lengths) - batch.lengths
-            add = lambda x: pa.array(np.add.reduceat(x, starts))
-            known = seen[batch.tokens]
-            columns = [
-                pa.array(r["ids"], pa.int64()),
-                pa.array(np.full(len(starts), r["role"] == TEST)),
-                pa.array(batch.lengths),
-                add((known > 0).astype(np.int64)),
-                pa.array(np.full(len(starts), total)),
-                add(np.log10((known + 1) / (total + distinct + 1))),
-                add(np.log10(w[:, 0] * after + w[:, 1] * alone + w[:, 2] * equal)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORES.split(", ")])
+    for r in _each_row(batches):
+        batch = Batch(r["lengths"], r["tokens"], r["vocabulary"])
+        seen, seen_pairs = _counted(r, batch, buckets, "seen")
+        level, after, alone, equal = shares(batch, seen, seen_pairs, total, distinct)
+        w = weights[level]
+        starts = np.cumsum(batch.lengths) - batch.lengths
+        add = lambda x: pa.array(np.add.reduceat(x, starts))
+        known = seen[batch.tokens]
+        columns = [
+            pa.array(r["ids"], pa.int64()),
+            pa.array(np.full(len(starts), r["role"] == TEST)),
+            pa.array(batch.lengths),
+            add((known > 0).astype(np.int64)),
+            pa.array(np.full(len(starts), total)),
+            add(np.log10((known + 1) / (total + distinct + 1))),
+            add(np.log10(w[:, 0] * after + w[:, 1] * alone + w[:, 2] * equal)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORES.split(", ")])
 
 
 SCORES = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -240,7 +244,7 @@ def model_scores(
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = rows.select("id", "text", role.alias("role"))
     batches = stored(rows.mapInArrow(lambda b: _batches(b, batch_bytes), BATCH), "batches")
-    buckets = min(max(batches.count() // 8, 8), 4096)
+    buckets = min(max(batches.count() // 3, 8), 4096)
     questions = batches.mapInArrow(lambda b: _questions(b, buckets), "slot long, batch long, role int, keys binary, counts binary")
     answers = stored(
         questions.groupBy("slot").applyInArrow(
