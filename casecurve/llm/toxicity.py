@@ -155,15 +155,22 @@ def learn(texts: list[bytes], labels: list[int], rounds: int = 25) -> Tagger | N
     starts = np.flatnonzero(np.diff(document, prepend=-1))
     common = in_toxic + in_clean >= 2
     tagger = Tagger(keys[common], np.zeros(np.count_nonzero(common)), -3.0, np.zeros((2, 2)))
-    places = np.where(common[which], (np.cumsum(common) - 1)[which], len(tagger.keys))
+    places = np.where(common[which], (np.cumsum(common) - 1)[which], len(tagger.keys)).astype(np.int32)
+    del which
     inner = np.setdiff1d(np.arange(len(tags)), starts)
     true_pairs = np.zeros((2, 2))
     np.add.at(true_pairs, (tags[inner - 1].astype(int), tags[inner].astype(int)), 1)
     wanted = np.bincount(places[tags].ravel(), minlength=len(tagger.keys) + 1)[:-1]
     size = np.bincount(places.ravel(), minlength=len(tagger.keys) + 1)[:-1]
+    firsts = np.searchsorted(starts, np.arange(0, len(places), 100_000))
+    firsts = np.unique(np.append(firsts, len(starts)))
+    edges = np.append(starts, len(places))
+    cuts = [(edges[i], edges[j], i, j) for i, j in zip(firsts[:-1].tolist(), firsts[1:].tolist())]
     squares, scale = np.full(len(tagger.keys), 1e-8), np.maximum(np.sqrt(size), 1)
     for _ in range(rounds):
-        toxic, pairs = tagger.marginals(places, starts, with_pairs=True)
+        # A few documents at a time, so that memory stays small.
+        parts = [tagger.marginals(places[a:b], starts[i:j] - a, with_pairs=True) for a, b, i, j in cuts]
+        toxic, pairs = np.concatenate([t for t, _ in parts]), sum(p for _, p in parts)
         expected = np.bincount(places.ravel(), np.repeat(toxic, places.shape[1]), len(tagger.keys) + 1)[:-1]
         slope = (wanted - expected - 0.02 * tagger.weights) / scale
         squares += slope**2
@@ -229,7 +236,7 @@ def toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-    sample: int = 2500,
+    sample: int = 1000,
 ) -> DataFrame:
     """Score all documents, learning from labelled ones.
 
