@@ -41,7 +41,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return stored(groups.join(smallest, "root").select("node", "component"), "groups")
 
 
-def links_in_lists(postings: DataFrame, alike: Callable[[str, str], str], confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def links_in_lists(
+    postings: DataFrame, alike: Callable[[str, str], str], confirmed: Callable[[DataFrame], DataFrame], comparisons: int = 20
+) -> DataFrame:
     """Confirmed links between members of the same list, enough to connect all that belongs together.
 
     ``postings`` has a list's ``token``, a member's ``node`` and a struct ``info`` about it.
@@ -49,8 +51,10 @@ def links_in_lists(postings: DataFrame, alike: Callable[[str, str], str], confir
     ``confirmed`` keeps the linked ones among pairs of nodes ``a`` and ``b``.
 
     Each list has one of its members as its middle, and each node is first compared with one
-    middle of its lists: a group of near copies then hangs together without all its pairs. This is repeated, with other members, as long as it
-    saves much; then all pairs that are not connected yet are compared.
+    middle of its lists: a group of near copies then hangs together without all its pairs.
+    This is repeated, with other members, as long as it saves much; then all pairs that are
+    not connected yet are compared. Up to ``comparisons`` of these for each member of a list
+    are held to cost less than another repetition.
     """
     shared = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
     postings = stored(postings.join(shared.select("token"), "token", "left_semi"), "lists")
@@ -63,7 +67,7 @@ def links_in_lists(postings: DataFrame, alike: Callable[[str, str], str], confir
         links = found if links is None else links.union(found)
         apart = stored(_still_apart(postings, connected_groups(links)), "apart")
         before, rows_left = rows_left, apart.agg(F.coalesce(F.sum("others"), F.lit(0))).first()[0]
-        if rows_left <= 20 * apart.count() or (before is not None and rows_left > before // 2):
+        if rows_left <= comparisons * apart.count() or (before is not None and rows_left > before // 2):
             break
         order = f"xxhash64(node, token, {rows_left})"
     other = apart.select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "info", "component")))

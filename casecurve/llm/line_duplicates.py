@@ -17,29 +17,40 @@ from pyspark.sql import functions as F
 from casecurve.llm.components import connected_groups, links_in_lists
 from casecurve.llm.storage import stored
 
-#: Counts of four bits are kept in one number, in fields of so many bits.
-FIELD = 15
+#: So many words are counted at once, in fields of four bits.
+AT_ONCE = 15
 MOST_BITS = 3
 
 
 def document_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Every line: ``id`` of its document, ``line`` number from 0, and ``plain`` text to compare by."""
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    plain = F.trim(F.regexp_replace(F.lower("text"), r"[\s\p{Punct}]++", " "))
-    return lines.select("id", "line", plain.alias("plain"))
+    plain = F.regexp_replace(F.lower(F.col(text_column).cast("string")), r"[\s\p{Punct}&&[^\n]]++", " ")
+    lines = documents.select(F.col(id_column).cast("long").alias("id"), F.posexplode(F.split(plain, "\n")).alias("line", "plain"))
+    return lines.select("id", "line", F.trim("plain").alias("plain"))
 
 
 def _simhashes(lines: DataFrame) -> DataFrame:
-    """``node``, ``bits`` and length ``n`` of every distinct line."""
-    words = lines.select("node", F.char_length("plain").alias("n"), F.explode(F.split("plain", " ")).alias("word"))
-    words = words.select("node", "n", F.xxhash64("word").alias("h"))
-    mask = sum(1 << FIELD * i for i in range(4))
-    sums = [F.expr(f"try_sum(shiftright(h, {j}) & {mask}L)").alias(f"s{j}") for j in range(FIELD)]
-    counted = words.groupBy("node", "n").agg(F.count("*").alias("words"), *sums)
-    bit = lambda j, i: f"IF(2 * (shiftright(s{j}, {FIELD * i}) & {(1 << FIELD) - 1}) > words, {1 << (j + FIELD * i)}L, 0L)"
-    # Equal lines were counted together, which leaves majorities as they are.
-    return counted.select("node", "n", F.expr(" + ".join(bit(j, i) for j in range(FIELD) for i in range(4))).alias("bits")).where("bits IS NOT NULL")
+    """``node``, ``bits`` and length ``n`` of every distinct line.
+
+    A line's words are taken some at a time: four sums then count 64 bits in narrow fields,
+    which are widened before all parts of a line are added up.
+    """
+    words = lines.select("node", "id", F.char_length("plain").alias("n"), F.split("plain", " ").alias("words"))
+    parts = words.select("node", "id", "n", "words", F.explode(F.expr(f"sequence(0, size(words) - 1, {AT_ONCE})")).alias("at"))
+    word = lambda k: f"get(words, at + {k})"
+    hashed = [F.expr(f"IF({word(k)} IS NULL, 0L, xxhash64({word(k)}))").alias(f"h{k}") for k in range(AT_ONCE)]
+    parts = parts.select("node", "id", "n", F.least(F.size("words") - F.col("at"), F.lit(AT_ONCE)).alias("words"), *hashed)
+    every = lambda width: sum(1 << i for i in range(0, 64 - width, width))
+    narrow = [F.expr(" + ".join(f"(shiftright(h{k}, {j}) & {every(4)}L)" for k in range(AT_ONCE))).alias(f"t{j}") for j in range(4)]
+    parts = parts.select("node", "id", "n", "words", *narrow)
+    # Bit j + 4 * i is in field i of t<j>; two fields that lie 32 bits apart share a sum.
+    sums = [F.expr(f"sum(shiftright(t{j}, {4 * i}) & {15 | 15 << 32}L)").alias(f"s{j + 4 * i}") for j in range(4) for i in range(8)]
+    # Equal lines of a document are counted together, which leaves majorities as they are. Those
+    # of all documents are not: a field has room for any one text, but not for endless copies.
+    counted = parts.groupBy("node", "id", "n").agg(F.sum("words").alias("words"), *sums)
+    bit = lambda b: f"IF(2 * (shiftright(s{b % 32}, {b // 32 * 32}) & {(1 << 32) - 1}) > words, {1 << b}L, 0L)"
+    hashes = counted.select("node", "n", F.expr(" + ".join(map(bit, range(60)))).alias("bits"))
+    return hashes.groupBy("node").agg(F.min("n").alias("n"), F.min("bits").alias("bits"))
 
 
 def duplicate_lines(
@@ -49,8 +60,8 @@ def duplicate_lines(
 
     Returns a row per line of at least ``least_words`` words: ``id``, ``line`` (its number
     in the document), ``group_id`` and ``kept``. Lines are linked when their edit distance
-    leaves at least ``percent`` of the longer one and their SimHashes differ in at most three
-    bits; equal lines always are. The first line is that with the smallest id, then number.
+    leaves at least ``percent`` of the longer one, their SimHashes differ in at most three
+    bits and half of their words are the same; equal lines always are. The first line is that with the smallest id, then number.
 
     Shorter lines are no evidence of copying and are left out, as are null texts and rows
     without an id. Rows that share an id are read as one document whose lines may repeat.
@@ -73,10 +84,14 @@ def duplicate_lines(
         texts = stored(texts, "lines")
         for c in "ab":
             pairs = pairs.join(texts.select(F.col("node").alias(c), F.col("plain").alias(f"plain_{c}")), c)
-        most = f"CAST((100 - {percent}) * greatest(char_length(plain_a), char_length(plain_b)) DIV 100 AS INT)"
-        return pairs.where(f"levenshtein(plain_a, plain_b, {most}) >= 0").select("a", "b")
-
-    groups = connected_groups(links_in_lists(postings, alike, confirmed))
+        common = "size(array_intersect(split(plain_a, ' '), split(plain_b, ' ')))"
+        pairs = pairs.where(f"2 * {common} >= size(array_distinct(split(plain_a, ' ')))")
+        most = f"(100 - {percent}) * greatest(char_length(plain_a), char_length(plain_b)) DIV 100"
+        # Most pairs differ little, which a low limit shows at a fraction of the cost.
+        within = [f"levenshtein(plain_a, plain_b, {limit}) >= 0" for limit in (f"CAST({most} DIV 10 AS INT)", f"CAST({most} AS INT)")]
+        return pairs.where(" OR ".join(within)).select("a", "b")
+
+    groups = connected_groups(links_in_lists(postings, alike, confirmed, comparisons=500))
     placed = lines.select("id", "line", "node").join(groups, "node", "left")
     placed = stored(placed.select("id", "line", F.coalesce("component", "node").alias("group_id")), "placed-lines")
     first = placed.groupBy("group_id").agg(F.min("id").alias("first_id"))
