@@ -42,7 +42,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def links_in_lists(
-    postings: DataFrame, alike: Callable[[str, str], str], confirmed: Callable[[DataFrame], DataFrame], comparisons: int = 20
+    postings: DataFrame,
+    alike: Callable[[str, str], str],
+    confirmed: Callable[[DataFrame], DataFrame],
+    comparisons: int = 4,
+    middles: int = 4,
 ) -> DataFrame:
     """Confirmed links between members of the same list, enough to connect all that belongs together.
 
@@ -50,26 +54,30 @@ def links_in_lists(
     ``alike`` gives the SQL condition under which two such structs may be linked at all;
     ``confirmed`` keeps the linked ones among pairs of nodes ``a`` and ``b``.
 
-    Each list has one of its members as its middle, and each node is first compared with one
-    middle of its lists: a group of near copies then hangs together without all its pairs.
-    This is repeated, with other members, as long as it saves much; then all pairs that are
-    not connected yet are compared. Up to ``comparisons`` of these for each member of a list
-    are held to cost less than another repetition.
+    Each list has one of its members as its middle, and each node is first compared with up to
+    ``middles`` different middles of its lists: a group of near copies then hangs together
+    without all its pairs. This is repeated, with other members, as long as it saves more than
+    it costs; then all pairs that are not connected yet are compared. A repetition is held to
+    cost as much as ``comparisons`` pairs for each member of a list.
     """
     shared = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
     postings = stored(postings.join(shared.select("token"), "token", "left_semi"), "lists")
-    apart, links, order, rows_left = postings.withColumn("component", F.col("node")), None, "node", None
+    apart, links, rows_left = postings.withColumn("component", F.col("node")), None, None
+    first, nearest = "node", "m.node"
     while True:
-        middle = apart.groupBy("token").agg(F.expr(f"min_by(struct(node, info, component), {order})").alias("m"))
+        middle = apart.groupBy("token").agg(F.expr(f"min_by(struct(node, info, component), {first})").alias("m"))
         pairs = apart.join(middle, "token").where("component <> m.component").where(alike("info", "m.info"))
-        pairs = pairs.groupBy("node").agg(F.expr(f"min_by(m.node, {order.replace('node', 'm.node')})").alias("middle"))
+        chosen = F.expr(f"struct({nearest} AS place, m.node AS middle)")
+        pairs = pairs.groupBy("node").agg(F.array_sort(F.collect_set(chosen)).alias("chosen"))
+        pairs = pairs.select("node", F.explode(F.slice("chosen", 1, middles).middle).alias("middle"))
         found = stored(confirmed(pairs.select(*_ordered("node", "middle")).distinct()), "confirmed")
         links = found if links is None else links.union(found)
         apart = stored(_still_apart(postings, connected_groups(links)), "apart")
         before, rows_left = rows_left, apart.agg(F.coalesce(F.sum("others"), F.lit(0))).first()[0]
-        if rows_left <= comparisons * apart.count() or (before is not None and rows_left > before // 2):
+        cost = comparisons * apart.count()
+        if rows_left <= cost or (before is not None and before - rows_left <= cost):
             break
-        order = f"xxhash64(node, token, {rows_left})"
+        first, nearest = f"xxhash64(node, token, {rows_left})", f"xxhash64(node, m.node, {rows_left})"
     other = apart.select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "info", "component")))
     pairs = apart.where("component <> main").join(other, "token").where("component <> component_b").where(alike("info", "info_b"))
     return links.union(stored(confirmed(pairs.select(*_ordered("node", "node_b")).distinct()), "confirmed"))
