@@ -6,25 +6,50 @@ or partitioning.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casecurve.session import shared_root
 
-def top_ranked(df: DataFrame, order: Sequence[Column], limit: int, rank: str = "rank") -> DataFrame:
-    """The first ``limit`` rows in ``order``, numbered from 1 in column ``rank``.
+
+def top_ranked(df: DataFrame, order: Sequence[Column], limit: int | None, rank: str = "rank") -> DataFrame:
+    """The first ``limit`` rows (None: all) in ``order``, numbered from 1 in column ``rank``.
 
     ``order`` must be a total order (end it with a unique key). The sort with a
     limit plans as a distributed top-k (each partition keeps ``limit`` rows);
-    the numbering then runs over at most ``limit`` rows.
+    the numbering then runs over at most ``limit`` rows. A complete ranking is
+    numbered part by part (see ``all_ranked``).
     """
+    if limit is None:
+        return all_ranked(df, order, rank)
     if not isinstance(limit, int) or limit < 1:
         raise ValueError(f"limit must be a positive integer, got {limit!r}")
     top = df.orderBy(*order).limit(limit)
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def all_ranked(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
+    """Every row in ``order``, numbered from 1 in the long column ``rank``.
+
+    The rows are sorted in ranges, one task each, and written to the session's shared
+    folder with their place in their range. A row's rank is this place plus the sizes of
+    all ranges before it, so only one number per range is ever brought together.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/casecurve/ranked/{uuid.uuid4().hex}"
+    # Such an id has the number of the task in its upper bits and counts rows in the lower 33.
+    df.orderBy(*order).withColumn(rank, F.monotonically_increasing_id()).write.parquet(path)
+    placed = spark.read.parquet(path).withColumn("_range", F.shiftright(rank, 33))
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    numbered = placed.join(sizes.select("_range", before.alias("_before")), "_range")
+    place = F.col(rank).bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.withColumn(rank, place + F.col("_before") + 1).select(*df.columns, rank).orderBy(rank)
+
+
 def rank_within(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], rank: str = "rank"
 ) -> DataFrame:

@@ -25,14 +25,14 @@ MENU = (
 )
 
 
-def report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run and write the four menu reports; list what was written."""
+def report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Run and write the four menu reports over Parquet tables or raw CSV files; list what was written."""
     base = out_dir or output_path(spark, "report_batch", data_dir)
     run = f"{base.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
     written = []
     for name, job in MENU:
         path = f"{run}/{name}"
-        job(spark, data_dir).write.mode("errorifexists").parquet(path)
+        job(spark, data_dir, fmt=fmt).write.mode("errorifexists").parquet(path)
         written.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"

@@ -86,10 +86,15 @@ def county_growth_extremes(
 
 
 def growth_extremes_report(
-    spark: SparkSession, data_dir: str, start=DEFAULT_GROWTH_START, end=DEFAULT_GROWTH_END, n: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    start=DEFAULT_GROWTH_START,
+    end=DEFAULT_GROWTH_END,
+    n: int = 5,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """The state growth extremes with the console line of each row."""
-    rows = state_growth_extremes(spark, data_dir, start, end, n)
+    rows = state_growth_extremes(spark, data_dir, start, end, n, fmt)
     return rows.withColumn("line", growth_line("state", "growth_pct"))
 
 

@@ -16,19 +16,17 @@ from casecurve.operators.ranking import top_ranked
 from casecurve.schema import DEFAULT_AS_OF, as_date
 from casecurve.session import output_path
 from casecurve.sources import reports as feed
-from casecurve.sources.series import load_dataset
+from casecurve.sources.series import REPORTS_DATASET, dataset_path, load_dataset
 
-REPORTS_TABLE = "daily_reports"
 
+def reports_path(data_dir: str, fmt: str = "parquet") -> str:
+    return dataset_path(data_dir, REPORTS_DATASET, fmt)
 
-def reports_path(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/{REPORTS_TABLE}.parquet"
 
-
-def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_observations(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Every report with its declared types and ``observation_date`` as a date
     (NULL unless the text is exactly ``MM/dd/yyyy`` and a real day)."""
-    return feed.load_observations(spark, reports_path(data_dir))
+    return feed.load_observations(spark, reports_path(data_dir, fmt), fmt)
 
 
 def write_quarantine(quarantined: DataFrame, path: str, source: str) -> DataFrame:
@@ -105,23 +103,24 @@ def observations_latest(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_current_reports(spark, table)
 
 
-def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The current report per day and region, computed from the feed directly."""
-    return rules.current_reports(feed.read_reports(spark, reports_path(data_dir)))
+    return rules.current_reports(feed.read_reports(spark, reports_path(data_dir, fmt), fmt))
 
 
-def observations_country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def observations_country_daily(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Per day and country, totals over the current reports of its regions."""
-    daily = rules.country_daily(current_reports(spark, data_dir))
+    daily = rules.country_daily(current_reports(spark, data_dir, fmt))
     return daily.select("day", "country", "regions", "confirmed", "deaths", "recovered")
 
 
 def most_confirmed_reports(
-    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int | None = 20, fmt: str = "parquet"
 ) -> DataFrame:
     """Countries with the most confirmed cases on ``as_of`` by the current reports."""
     day = as_date(as_of)
-    raw = feed.read_reports(spark, reports_path(data_dir))
+    # A readable day is written in one way only, so the scan can filter the text itself.
+    raw = feed.read_reports(spark, reports_path(data_dir, fmt), fmt).where(F.col("observation_date") == f"{day:%m/%d/%Y}")
     cur = rules.current_reports(raw).where(F.col("day") == F.lit(day))
     daily = rules.country_daily(cur)
     order = [F.col("confirmed").desc_nulls_last(), F.col("country").asc_nulls_last()]

@@ -45,7 +45,7 @@ def outcome_ratios(
     spark: SparkSession,
     data_dir: str,
     as_of=DEFAULT_AS_OF,
-    limit: int = 20,
+    limit: int | None = 20,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Per country, deaths/confirmed, recovered/confirmed and deaths/recovered as
@@ -135,7 +135,7 @@ def state_outcome_ratios(
     spark: SparkSession,
     data_dir: str,
     as_of=DEFAULT_AS_OF,
-    limit: int = 20,
+    limit: int | None = 20,
 ) -> DataFrame:
     """Per state, deaths per confirmed case on ``as_of`` from the county series,
     as the printed ratio text, ranked like ``outcome_ratios``.

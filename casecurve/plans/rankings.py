@@ -16,7 +16,7 @@ from casecurve.schema import COUNTRY, DEFAULT_AS_OF, PROVINCE, require_days
 from casecurve.sources.series import load_dataset
 
 
-def ranked_totals(wide: DataFrame, key: str, label: str, measure: str, as_of, limit: int) -> DataFrame:
+def ranked_totals(wide: DataFrame, key: str, label: str, measure: str, as_of, limit: int | None) -> DataFrame:
     """``rank``, ``label`` (the key) and ``measure`` (its total on ``as_of``)."""
     totals = total_at(wide, [key], as_of, measure).withColumnRenamed(key, label)
     order = [F.col(measure).desc_nulls_last(), F.col(label).asc_nulls_last()]
@@ -27,7 +27,7 @@ def most_confirmed(
     spark: SparkSession,
     data_dir: str,
     as_of=DEFAULT_AS_OF,
-    limit: int = 20,
+    limit: int | None = 20,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Countries with the most confirmed cases on ``as_of``, from the global series."""
@@ -39,7 +39,7 @@ def most_deaths(
     spark: SparkSession,
     data_dir: str,
     as_of=DEFAULT_AS_OF,
-    limit: int = 20,
+    limit: int | None = 20,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Countries with the most deaths on ``as_of``, from the global series."""
@@ -51,7 +51,7 @@ def most_recovered(
     spark: SparkSession,
     data_dir: str,
     as_of=DEFAULT_AS_OF,
-    limit: int = 20,
+    limit: int | None = 20,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Countries with the most recoveries on ``as_of``, from the edited recovered series."""
@@ -63,7 +63,7 @@ def most_confirmed_states(
     spark: SparkSession,
     data_dir: str,
     as_of=DEFAULT_AS_OF,
-    limit: int = 20,
+    limit: int | None = 20,
 ) -> DataFrame:
     """States with the most confirmed cases on ``as_of``, summed over their counties
     (unassigned and out-of-state rows included)."""
@@ -71,7 +71,7 @@ def most_confirmed_states(
     return ranked_totals(wide, PROVINCE, "state", "confirmedCases", as_of, limit)
 
 
-def most_deaths_states(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
+def most_deaths_states(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, limit: int | None = 20) -> DataFrame:
     """States with the most deaths on ``as_of``, from the county deaths series."""
     wide = load_dataset(spark, data_dir, "deaths_US")
     return ranked_totals(wide, PROVINCE, "state", "deaths", as_of, limit)
@@ -81,7 +81,7 @@ def most_confirmed_counties(
     spark: SparkSession,
     data_dir: str,
     as_of=DEFAULT_AS_OF,
-    limit: int = 20,
+    limit: int | None = 20,
 ) -> DataFrame:
     """Counties (each unit of the county series) with the most confirmed cases on
     ``as_of`` across the whole country; ties go to the smaller uid."""

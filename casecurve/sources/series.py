@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from casecurve.functions.sqltext import ident
 from casecurve.schema import day_column, day_columns, parse_day_column
+from casecurve.sources.reports import read_reports
 
 # Names the reports use for the six wide series, and the table each is stored as.
 DATASET_TABLES = {
@@ -54,6 +55,13 @@ CSV_KEY_NAMES = {
     "Population": "population",
 }
 
+# Types of the keys that are numbers; CSV files hold them as text.
+KEY_TYPES = {"uid": "BIGINT", "code3": "BIGINT", "population": "BIGINT", "fips": "DOUBLE", "lat": "DOUBLE", "lon": "DOUBLE"}
+
+# The feed of daily reports: its table and its raw CSV file.
+REPORTS_DATASET = "covidData"
+REPORTS_TABLE, REPORTS_CSV_FILE = "daily_reports", "covid_19_data.csv"
+
 _SHORT_DAY = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{2})$")
 
 
@@ -73,12 +81,11 @@ def csv_day_name(header: str) -> str | None:
 
 
 def normalize_wide(df: DataFrame) -> DataFrame:
-    """Rename raw headers to library names and give day columns a numeric type.
+    """Rename raw headers to library names and give days and numeric keys their types.
 
-    A day column that arrives as text (an inferred CSV column whose cells are all
-    empty, or hold junk) is converted with ``try_cast``, so bad cells become NULL
-    instead of failing the job. A table already in the library's layout is
-    returned untouched.
+    Text is converted with ``try_cast``, so cells that hold no number become NULL
+    instead of failing the job. Whole counts may be written as decimals: ``12.0``
+    is 12. A table already in the library's layout is returned untouched.
     """
     renames, casts = {}, {}
     for field in df.schema.fields:
@@ -87,9 +94,12 @@ def normalize_wide(df: DataFrame) -> DataFrame:
             renames[field.name] = name
         if parse_day_column(name) is not None:
             if isinstance(field.dataType, StringType):
-                casts[name] = F.expr(f"try_cast({ident(name)} AS BIGINT)")
+                whole = f"try_cast({ident(name)} AS BIGINT)"
+                casts[name] = F.expr(f"coalesce({whole}, try_cast(try_cast({ident(name)} AS DOUBLE) AS BIGINT))")
             elif isinstance(field.dataType, IntegralType) and field.dataType.typeName() != "long":
                 casts[name] = F.col(ident(name)).cast("bigint")
+        elif name in KEY_TYPES and isinstance(field.dataType, StringType):
+            casts[name] = F.expr(f"try_cast({ident(name)} AS {KEY_TYPES[name]})")
     if renames:
         df = df.withColumnsRenamed(renames)
     if casts:
@@ -101,35 +111,38 @@ def read_wide_series(spark: SparkSession, path: str, fmt: str = "parquet", schem
     """Read one wide series from ``path``.
 
     ``fmt`` is ``parquet`` (default) or ``csv``. A CSV file is read with a header
-    and empty fields as NULL; without ``schema`` its types are inferred, which
-    costs an extra pass over the file.
+    and empty fields as NULL. Without ``schema`` its columns come from the header
+    and are converted as they are read, so no pass is spent on finding types.
     """
     if fmt == "parquet":
         return normalize_wide(spark.read.parquet(path))
     if fmt == "csv":
         reader = spark.read.option("header", True).option("nullValue", "").option("sep", ",")
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+        reader = reader.schema(schema) if schema is not None else reader
         return normalize_wide(reader.csv(path))
     raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")
 
 
 def dataset_path(base: str, name: str, fmt: str = "parquet") -> str:
     """Location of dataset ``name`` under ``base`` (any Hadoop-compatible URI)."""
-    if name not in DATASET_TABLES:
-        raise KeyError(f"unknown dataset {name!r}; known: {', '.join(DATASET_TABLES)}")
+    names = DATASET_TABLES | {REPORTS_DATASET: REPORTS_TABLE}
+    if name not in names:
+        raise KeyError(f"unknown dataset {name!r}; known: {', '.join(names)}")
     base = base.rstrip("/")
     if fmt == "csv":
-        return f"{base}/{DATASET_CSV_FILES[name]}"
-    return f"{base}/{DATASET_TABLES[name]}.parquet"
+        return f"{base}/{(DATASET_CSV_FILES | {REPORTS_DATASET: REPORTS_CSV_FILE})[name]}"
+    return f"{base}/{names[name]}.parquet"
 
 
-def load_dataset(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read dataset ``name`` (``confirmed``, ``deaths_US``, ...) under ``base``.
+def load_dataset(spark: SparkSession, base: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read dataset ``name`` (``confirmed``, ``deaths_US``, ..., or ``covidData``, the
+    daily reports as they came) under ``base``; ``schema`` is for wide CSV files.
 
-    Nothing is scanned until an action runs, so loading a dataset that no report
-    uses costs nothing.
+    Beyond a file's header or footer nothing is read until an action runs, so
+    loading a dataset that no report uses costs nothing.
     """
-    return read_wide_series(spark, dataset_path(base, name, fmt), fmt)
+    path = dataset_path(base, name, fmt)
+    return read_reports(spark, path, fmt) if name == REPORTS_DATASET else read_wide_series(spark, path, fmt, schema)
 
 
 def register_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
