@@ -99,7 +99,7 @@ def test_series_stream_absorbs_repeated_deliveries(spark, scratch):
     df = spark.createDataFrame(data, SERIES_SCHEMA)
     for _ in range(2):
         df.repartition("arrival").write.mode("append").partitionBy("arrival").parquet(str(landing))
-    got = rows(series_upsert_stream(spark, str(landing), f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=2))
+    got = rows(series_upsert_stream(spark, str(landing), f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=2, compact_every=2))
     same_rows(got, [r[:5] for r in data])
 
 
