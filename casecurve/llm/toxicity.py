@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casecurve.llm.hashing import WordHasher, as_bytes, in_chunks, mix
 from casecurve.llm.near_duplicates import shingle_sets
@@ -226,8 +227,9 @@ def _scores(batches, tagger: Tagger | None):
                     spans[d].append((start, start + len(some[d][a:b].decode("utf-8", "replace")), float(toxic[w])))
             slope, intercept = (tagger.slope, tagger.intercept) if tagger else (1.0, 0.0)
             score = 1 / (1 + np.exp(-(slope * _log_odds(top) + intercept)))
-            ids = batch.column(0).slice(part.start, part.stop - part.start)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(score), pa.array(spans, pa.list_(span))], ["id", "score", "spans"])
+            ids, _, *carried = (c.slice(part.start, part.stop - part.start) for c in batch.columns)
+            columns = [ids, pa.array(score), pa.array(spans, pa.list_(span)), *carried]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "score", "spans", *batch.schema.names[2:]])
 
 
 def toxicity(
@@ -237,6 +239,7 @@ def toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     sample: int = 1000,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score all documents, learning from labelled ones.
 
@@ -245,16 +248,17 @@ def toxicity(
     learn from with labels 0 and 1; the tagger is fitted to at most ``sample`` documents of
     each label, chosen by a hash of the id. A repeated id counts as toxic if any of its
     labels says so. Null and empty texts have no words and get the lowest score. Without
-    labelled documents of both kinds, all documents get it.
+    labelled documents of both kinds, all documents get it. The columns ``carried`` are
+    returned with each row's score, which tells rows apart whose ids are null or repeated.
     """
     key = F.col(id_column).cast("long").alias("id")
-    rows = documents.select(key, F.col(text_column).cast("string").alias("text"))
+    rows = documents.select(key, F.col(text_column).cast("string").alias("text"), *carried)
     known = labels.select(key, F.col(label_column).cast("int").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
     known = known.groupBy("id").agg(F.max("label").alias("label"))
     picked = [known.where(f"label = {v}").orderBy(F.xxhash64("id"), "id").limit(sample) for v in (0, 1)]
-    learned = rows.join(F.broadcast(picked[0].union(picked[1])), "id").collect()
+    learned = rows.select("id", "text").join(F.broadcast(picked[0].union(picked[1])), "id").collect()
     learned = sorted({(r.id, r.text or "", r.label) for r in learned})
     tagger = learn([t.encode("utf-8", "replace") for _, t, _ in learned], [y for _, _, y in learned]) if learned else None
-    return rows.mapInArrow(
-        lambda batches: _scores(batches, tagger), "id long, score double, spans array<struct<start: long, end: long, probability: double>>"
-    )
+    scored = StructType.fromDDL("id long, score double, spans array<struct<start: long, end: long, probability: double>>")
+    scored = StructType([*scored.fields, *documents.select(*carried).schema.fields])
+    return rows.mapInArrow(lambda batches: _scores(batches, tagger), scored)
