@@ -26,6 +26,23 @@ MOD_97 = """aggregate(split(concat(substr(replace(value, ' ', ''), 5), left(repl
     ELSE (100 * rest + ascii(c) - 55) % 97 END) = 1"""
 
 
+#: How many characters the account numbers of each country have.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Numbers of their country's length, so that a word behind them stays out; else as many groups as follow."""
+    rest = lambda n: rf"(?:\x20?[A-Z0-9]{{{n}}})" if n else ""
+    known = [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}{rest(n % 4)}" for n, codes in ACCOUNT_LENGTHS.items()]
+    other = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 class Kind(NamedTuple):
     name: str
     pattern: str
@@ -33,7 +50,7 @@ class Kind(NamedTuple):
     needs: str
     #: Whether a match is valid.
     valid: str
-    #: The score of a valid match, and words before it that raise the score by a half.
+    #: The score of a valid match, and words near it that raise the score by a half.
     score: float
     words: str
 
@@ -67,7 +84,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _account_pattern(),
         "numbers",
         MOD_97,
         0.9,

@@ -138,6 +138,14 @@ def test_account_and_security_numbers_need_their_checks(spark):
     assert [(s.name, s.start) for s in row.spans] == [("iban", 0), ("ssn", text.index("123"))]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers in a made-up invoice.
+    numbers = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947", "DE89370400440532013000"]
+    text = "; ".join(f"{n} BIC ABCD" for n in numbers) + "; " + " ".join(numbers)
+    (row,) = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [text[s.start : s.end] for s in row.spans if s.name == "iban"] == numbers * 2
+
+
 def test_base_scores_match_counts(texts):
     found = model_scores(texts, "id = 5", "id = 3").collect()
     rows = [(r.doc_id, [*WORD.findall((r.text or "").lower()), None]) for r in texts.collect()]
