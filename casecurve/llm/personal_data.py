@@ -99,21 +99,35 @@ KINDS = (
         "ssn|social security",
     ),
 )
-#: How many characters before a match are searched for its words.
-NEARBY = 60
+#: How many characters before and after a match are searched for its words.
+BEFORE, AFTER = 60, 30
+#: Matches with at most so many characters between them form a list; words near one count for those behind it.
+LISTED = 5
+
+
+def _near(kind: Kind):
+    """For each match, whether one of the kind's words is near it in the text; empty if the text has none."""
+    # A character can take two places, so the look back may span twice as many.
+    before = rf"(?<=(\A.{{0,{2 * BEFORE - 1}}}|.{{{BEFORE}}}))"
+    pattern = F.lit(rf"(?s)(?={kind.pattern}){before}{kind.pattern}(?=(.{{0,{AFTER}}}))")
+    around = F.arrays_zip(*(F.regexp_extract_all("text", pattern, F.lit(i)).alias(c) for i, c in ((1, "before"), (2, "after"))))
+    near = F.transform(around, lambda x: F.lower(F.concat_ws("\n", x["before"], x["after"])).rlike(kind.words))
+    return F.when(F.lower("text").rlike(kind.words), near).otherwise(F.array().cast("array<boolean>"))
 
 
 def _matches(number: int, kind: Kind):
     pattern = F.lit(kind.pattern)
     found = F.arrays_zip(
-        F.regexp_extract_all("text", pattern, F.lit(0)).alias("value"), F.split("text", kind.pattern, -1).alias("gap")
+        F.regexp_extract_all("text", pattern, F.lit(0)).alias("value"),
+        F.split("text", kind.pattern, -1).alias("gap"),
+        _near(kind).alias("near"),
     )
     row = lambda x, i: F.struct(
         F.lit(number).alias("kind"),
         i.alias("n"),
         x["value"].alias("value"),
         F.char_length(x["gap"]).alias("gap"),
-        F.right(x["gap"], F.lit(NEARBY)).alias("before"),
+        F.coalesce(x["near"], F.lit(False)).alias("near"),
     )
     found = F.filter(F.transform(found, row), lambda x: x["value"].isNotNull())
     return F.when(F.expr(kind.needs), found).otherwise(F.array())
@@ -136,10 +150,11 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
     rows = rows.withColumn("numbers", F.col("text").rlike("[0-9]"))
     found = rows.select("row", "id", F.explode_outer(F.concat(*(_matches(i, k) for i, k in enumerate(KINDS)))).alias("m"))
     found = found.select("row", "id", "m.*").repartition("row")
+    found = found.withColumn("list", F.expr(f"sum(IF(gap > {LISTED}, 1, 0)) OVER (PARTITION BY row, kind ORDER BY n)"))
+    found = found.withColumn("near", F.expr("max(near) OVER (PARTITION BY row, kind, list ORDER BY n)"))
     end = "sum(gap + char_length(value)) OVER (PARTITION BY row, kind ORDER BY n)"
     cases = lambda part: "CASE kind " + " ".join(f"WHEN {i} THEN {part(k)}" for i, k in enumerate(KINDS)) + " END"
-    near = cases(lambda k: f"lower(before) RLIKE '{k.words}'")
-    score = f"least({cases(lambda k: f'{k.score}D')} + IF({near}, 0.5D, 0D), 1D)"
+    score = f"least({cases(lambda k: f'{k.score}D')} + IF(near, 0.5D, 0D), 1D)"
     found = found.select(
         "row", "id", "kind", "value", F.expr(end).alias("end"), F.expr(cases(lambda k: k.valid)).alias("valid"), F.expr(score).alias("score")
     )

@@ -146,6 +146,21 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert [text[s.start : s.end] for s in row.spans if s.name == "iban"] == numbers * 2
 
 
+def test_words_count_for_all_numbers_near_them(spark):
+    # Made-up numbers.
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]
+    rows = [
+        (1, "SSN list: " + ", ".join(numbers)),
+        (2, f"{numbers[0]} is my SSN"),
+        (3, f"SSN of A: {numbers[0]}, that of B: {numbers[1]}" + " " * 80 + numbers[2]),
+        (4, "𝒳" * 200 + "ssn" + "𝒳" * 50 + numbers[0]),
+        (5, numbers[0]),
+    ]
+    found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.id: [rows[r.id - 1][1][s.start : s.end] for s in r.spans if s.name == "ssn"] for r in found}
+    assert spans == {1: numbers, 2: numbers[:1], 3: numbers[:2], 4: numbers[:1], 5: []}
+
+
 def test_base_scores_match_counts(texts):
     found = model_scores(texts, "id = 5", "id = 3").collect()
     rows = [(r.doc_id, [*WORD.findall((r.text or "").lower()), None]) for r in texts.collect()]
