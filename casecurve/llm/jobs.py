@@ -79,7 +79,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per line of five words or more: its group of near copies and whether it is the one to keep."""
+    """Per line with any words: its group of near copies and whether it is the one to keep."""
     return duplicate_lines(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 

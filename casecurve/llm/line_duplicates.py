@@ -54,22 +54,22 @@ def _simhashes(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, least_words: int = 5
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, least_characters: int = 20
 ) -> DataFrame:
     """Group near copies of lines and keep the first of each group.
 
-    Returns a row per line of at least ``least_words`` words: ``id``, ``line`` (its number
-    in the document), ``group_id`` and ``kept``. Lines are linked when their edit distance
-    leaves at least ``percent`` of the longer one, their SimHashes differ in at most three
-    bits and half of their words are the same; equal lines always are. The first line is that with the smallest id, then number.
+    Returns a row per line that has more than spaces and punctuation: ``id``, ``line`` (its
+    number in the document), ``group_id`` and ``kept``. Equal lines are always linked; others
+    of at least ``least_characters`` are when their edit distance leaves at least ``percent``
+    of the longer one, their SimHashes differ in at most three bits and half of their words
+    are the same. The first line is that with the smallest id, then number.
 
-    Shorter lines are no evidence of copying and are left out, as are null texts and rows
-    without an id. Rows that share an id are read as one document whose lines may repeat.
+    Null texts and rows without an id are left out. Rows that share an id are read as one
+    document whose lines may repeat.
     """
-    lines = document_lines(documents, id_column, text_column).where("id IS NOT NULL")
-    lines = lines.where(F.expr(f"plain RLIKE '^(?:[^ ]++ ){{{least_words - 1}}}[^ ]'")).withColumn("node", F.xxhash64("plain"))
-    lines = stored(lines, "plain-lines")
-    hashes = stored(_simhashes(lines), "simhashes")
+    lines = document_lines(documents, id_column, text_column).where("id IS NOT NULL AND plain <> ''")
+    lines = stored(lines.withColumn("node", F.xxhash64("plain")), "plain-lines")
+    hashes = stored(_simhashes(lines.where(F.char_length("plain") >= least_characters)), "simhashes")
     block = lambda i: f"shiftright(bits, {12 * i}) & 4095"
     tokens = [f"shiftleft({k}L, 24) | shiftleft({block(i)}, 12) | ({block(j)})" for k, (i, j) in enumerate(combinations(range(5), 2))]
     postings = hashes.select(F.explode(F.expr(f"array({', '.join(tokens)})")).alias("token"), "node", F.struct("bits", "n").alias("info"))
@@ -113,5 +113,5 @@ def without_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", tex
     text = F.col("row")[text_column]
     left = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i))
     joined = joined.withColumn("left", F.when(F.col("lines").isNull(), text).otherwise(F.concat_ws("\n", left)))
-    joined = joined.where("lines IS NULL OR trim(left) <> ''")
+    joined = joined.where(F.col("lines").isNull() | F.col("left").rlike(r"[^\s\p{Punct}]"))
     return joined.select(*(F.col("left").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns))

@@ -194,12 +194,20 @@ def test_near_copies_of_lines(spark, texts):
     rows = [(2, f"{line}\nshort one\nown words of this second document"), (1, f"First own line of words here\n{changed.upper()}!\nshort one"), (3, line)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {(r.id, r.line): r.kept for r in duplicate_lines(documents).collect()}
-    assert kept == {(1, 0): True, (1, 1): True, (2, 0): False, (2, 2): True, (3, 0): False}
+    assert kept == {(1, 0): True, (1, 1): True, (1, 2): True, (2, 0): False, (2, 1): False, (2, 2): True, (3, 0): False}
     clean = {r.doc_id: r.text for r in without_duplicate_lines(documents).collect()}
-    assert clean == {1: rows[1][1], 2: "short one\nown words of this second document"}
+    assert clean == {1: rows[1][1], 2: "own words of this second document"}
     assert without_duplicate_lines(texts).columns == texts.columns
 
 
+def test_short_lines_and_unspaced_text_are_compared(spark):
+    # Made-up pages with a menu; the third repeats the second, blank lines and rules included.
+    chinese = "今天天气很好我们一起去公园散步然后在湖边的小店里喝茶聊天直到太阳下山才回家"
+    rows = [(1, f"Home\n{chinese}"), (2, "home!\n\n---\nContact"), (3, "Home\n\n---\nContact"), (4, chinese)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_duplicate_lines(documents).collect()} == {1: rows[0][1], 2: "\n---\nContact"}
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, duplicate_lines, personal_data, packed_sequences])
 def test_empty_tables(texts, operator):
     assert operator(texts.limit(0)).count() == 0
