@@ -1,25 +1,24 @@
 """Near copies of lines across documents, by SQL functions alone.
 
-Lines are compared without case and punctuation. Equal lines share a hash. For others a
-SimHash of 60 bits is built from their words: each bit is what most of the words' hashes
-have there. Similar lines differ in few bits; with the bits in five blocks, two lines that
-differ in at most three bits agree in at least two blocks, so joining on every pair of
-blocks finds them. An edit distance over the whole lines confirms each link.
+Lines are compared without case and punctuation. Equal lines share a hash, however short
+they are. Others are compared if they agree in a band of minima: of all hashes of a line's
+words, each hash function keeps the smallest, and two lines have it in common as often as
+they share words. An edit distance over the whole lines decides on each link.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecurve.llm.components import connected_groups, links_in_lists
 from casecurve.llm.storage import stored
 
-#: So many words are counted at once, in fields of four bits.
-AT_ONCE = 15
-MOST_BITS = 3
+#: Lines that share two thirds of their words agree in one of 12 bands of 3 minima in 98 of 100 cases.
+BANDS, IN_BAND = 12, 3
+#: Of unlike lines that agree in a band, most differ in more of the minima's last bits.
+MOST_BITS = 12
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def document_lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -29,28 +28,21 @@ def document_lines(documents: DataFrame, id_column: str, text_column: str) -> Da
     return lines.select("id", "line", F.trim("plain").alias("plain"))
 
 
-def _simhashes(lines: DataFrame) -> DataFrame:
-    """``node``, ``bits`` and length ``n`` of every distinct line.
+def _words(line: str):
+    """A line's words; scripts without spaces give pairs of characters."""
+    # Between two such characters, the second is put in once more with a space.
+    return F.split(F.regexp_replace(line, f"(?<={UNSPACED})(?=({UNSPACED}))", "$1 "), " ")
 
-    A line's words are taken some at a time: four sums then count 64 bits in narrow fields,
-    which are widened before all parts of a line are added up.
-    """
-    words = lines.select("node", "id", F.char_length("plain").alias("n"), F.split("plain", " ").alias("words"))
-    parts = words.select("node", "id", "n", "words", F.explode(F.expr(f"sequence(0, size(words) - 1, {AT_ONCE})")).alias("at"))
-    word = lambda k: f"get(words, at + {k})"
-    hashed = [F.expr(f"IF({word(k)} IS NULL, 0L, xxhash64({word(k)}))").alias(f"h{k}") for k in range(AT_ONCE)]
-    parts = parts.select("node", "id", "n", F.least(F.size("words") - F.col("at"), F.lit(AT_ONCE)).alias("words"), *hashed)
-    every = lambda width: sum(1 << i for i in range(0, 64 - width, width))
-    narrow = [F.expr(" + ".join(f"(shiftright(h{k}, {j}) & {every(4)}L)" for k in range(AT_ONCE))).alias(f"t{j}") for j in range(4)]
-    parts = parts.select("node", "id", "n", "words", *narrow)
-    # Bit j + 4 * i is in field i of t<j>; two fields that lie 32 bits apart share a sum.
-    sums = [F.expr(f"sum(shiftright(t{j}, {4 * i}) & {15 | 15 << 32}L)").alias(f"s{j + 4 * i}") for j in range(4) for i in range(8)]
-    # Equal lines of a document are counted together, which leaves majorities as they are. Those
-    # of all documents are not: a field has room for any one text, but not for endless copies.
-    counted = parts.groupBy("node", "id", "n").agg(F.sum("words").alias("words"), *sums)
-    bit = lambda b: f"IF(2 * (shiftright(s{b % 32}, {b // 32 * 32}) & {(1 << 32) - 1}) > words, {1 << b}L, 0L)"
-    hashes = counted.select("node", "n", F.expr(" + ".join(map(bit, range(60)))).alias("bits"))
-    return hashes.groupBy("node").agg(F.min("n").alias("n"), F.min("bits").alias("bits"))
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Per distinct line its length ``n``, the ``tokens`` of its bands and ``bits``, the last bits of all minima."""
+    words = lines.select("node", F.char_length("plain").alias("n"), F.explode(_words("plain")).alias("word"))
+    words = words.select("node", "n", F.xxhash64("word").alias("word"))
+    minima = [F.min(F.xxhash64("word", F.lit(k))).alias(f"m{k}") for k in range(BANDS * IN_BAND)]
+    found = words.groupBy("node").agg(F.min("n").alias("n"), *minima)
+    tokens = [F.xxhash64(F.lit(i), *(f"m{IN_BAND * i + j}" for j in range(IN_BAND))) for i in range(BANDS)]
+    bits = " | ".join(f"shiftleft(m{k} & 1, {k})" for k in range(BANDS * IN_BAND))
+    return found.select("node", "n", F.array(*tokens).alias("tokens"), F.expr(bits).alias("bits"))
 
 
 def duplicate_lines(
@@ -61,18 +53,15 @@ def duplicate_lines(
     Returns a row per line that has more than spaces and punctuation: ``id``, ``line`` (its
     number in the document), ``group_id`` and ``kept``. Equal lines are always linked; others
     of at least ``least_characters`` are when their edit distance leaves at least ``percent``
-    of the longer one, their SimHashes differ in at most three bits and half of their words
-    are the same. The first line is that with the smallest id, then number.
+    of the longer one. The first line is that with the smallest id, then number.
 
     Null texts and rows without an id are left out. Rows that share an id are read as one
     document whose lines may repeat.
     """
     lines = document_lines(documents, id_column, text_column).where("id IS NOT NULL AND plain <> ''")
     lines = stored(lines.withColumn("node", F.xxhash64("plain")), "plain-lines")
-    hashes = stored(_simhashes(lines.where(F.char_length("plain") >= least_characters)), "simhashes")
-    block = lambda i: f"shiftright(bits, {12 * i}) & 4095"
-    tokens = [f"shiftleft({k}L, 24) | shiftleft({block(i)}, 12) | ({block(j)})" for k, (i, j) in enumerate(combinations(range(5), 2))]
-    postings = hashes.select(F.explode(F.expr(f"array({', '.join(tokens)})")).alias("token"), "node", F.struct("bits", "n").alias("info"))
+    signatures = stored(_signatures(lines.where(F.char_length("plain") >= least_characters)), "signatures")
+    postings = signatures.select(F.explode("tokens").alias("token"), "node", F.struct("bits", "n").alias("info"))
     alike = lambda a, b: (
         f"bit_count({a}.bits ^ {b}.bits) <= {MOST_BITS} AND 100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
     )
@@ -84,11 +73,13 @@ def duplicate_lines(
         texts = stored(texts, "lines")
         for c in "ab":
             pairs = pairs.join(texts.select(F.col("node").alias(c), F.col("plain").alias(f"plain_{c}")), c)
-        common = "size(array_intersect(split(plain_a, ' '), split(plain_b, ' ')))"
-        pairs = pairs.where(f"2 * {common} >= size(array_distinct(split(plain_a, ' ')))")
+        # Lines that share few words agree in a band by chance; they aren't worth an edit distance.
+        a, b = _words("plain_a"), _words("plain_b")
+        most_words = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
+        pairs = pairs.where(3 * F.size(F.array_intersect(a, b)) >= most_words)
         most = f"(100 - {percent}) * greatest(char_length(plain_a), char_length(plain_b)) DIV 100"
         # Most pairs differ little, which a low limit shows at a fraction of the cost.
-        within = [f"levenshtein(plain_a, plain_b, {limit}) >= 0" for limit in (f"CAST({most} DIV 10 AS INT)", f"CAST({most} AS INT)")]
+        within = [f"levenshtein(plain_a, plain_b, CAST({most} DIV {part} AS INT)) >= 0" for part in (10, 3, 1)]
         return pairs.where(" OR ".join(within)).select("a", "b")
 
     groups = connected_groups(links_in_lists(postings, alike, confirmed, comparisons=500))

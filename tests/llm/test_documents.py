@@ -200,10 +200,24 @@ def test_near_copies_of_lines(spark, texts):
     assert without_duplicate_lines(texts).columns == texts.columns
 
 
+def test_changed_lines_of_few_words_are_found(spark):
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choice("abcdefghiklmnoprstu") for _ in range(draw.randrange(4, 8)))
+    rows = []
+    for i in range(200):
+        words = [word() for _ in range(10 if i < 100 else 20)]
+        changed = list(words)
+        changed[draw.randrange(len(words))] = word()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    found = duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("NOT kept").collect()
+    assert all(r.id % 2 for r in found)
+    assert sum(r.id < 200 for r in found) >= 97 and sum(r.id >= 200 for r in found) >= 97
+
+
 def test_short_lines_and_unspaced_text_are_compared(spark):
     # Made-up pages with a menu; the third repeats the second, blank lines and rules included.
     chinese = "今天天气很好我们一起去公园散步然后在湖边的小店里喝茶聊天直到太阳下山才回家"
-    rows = [(1, f"Home\n{chinese}"), (2, "home!\n\n---\nContact"), (3, "Home\n\n---\nContact"), (4, chinese)]
+    rows = [(1, f"Home\n{chinese}"), (2, "home!\n\n---\nContact"), (3, "Home\n\n---\nContact"), (4, chinese.replace("公园", "海边"))]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in without_duplicate_lines(documents).collect()} == {1: rows[0][1], 2: "\n---\nContact"}
 
