@@ -163,16 +163,27 @@ def _links(table, least: float):
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def _true_links(batches, nodes: np.ndarray, vectors: np.ndarray, least: float):
+def _true_links(batches, nodes: np.ndarray, vectors: np.ndarray, least: float, most: int = 5):
+    """Links of the given vectors, at most ``most`` of each in a batch: large groups need no more."""
     import pyarrow as pa
 
     for batch in batches:
         if batch.num_rows:
-            own = batch.column(0).to_numpy(zero_copy_only=False)
-            i, j = np.nonzero(_products(_stack(batch.column(1)), vectors) >= least)
-            other = own[i] != nodes[j]
-            a, b = own[i][other], nodes[j][other]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            own, matrix = batch.column(0).to_numpy(zero_copy_only=False), _stack(batch.column(1))
+            for start in range(0, len(nodes), 500):
+                some = nodes[start : start + 500]
+                j, i = np.nonzero((_products(vectors[start : start + 500], matrix) >= least) & (some[:, None] != own))
+                few = np.arange(len(j)) - np.searchsorted(j, j) < most
+                of, other = some[j[few]], own[i[few]]
+                columns = [pa.array(x) for x in (of, np.minimum(of, other), np.maximum(of, other))]
+                yield pa.RecordBatch.from_arrays(columns, ["of", "a", "b"])
+
+
+def _share_found(true: DataFrame, groups: DataFrame, links: DataFrame) -> float:
+    """The share of true links that were found; each group counts the same, and in it each vector."""
+    found = true.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").join(groups.withColumnRenamed("node", "of"), "of")
+    vectors = found.groupBy("component", "of").agg(F.avg(F.coalesce("found", F.lit(0))).alias("share"))
+    return vectors.groupBy("component").agg(F.avg("share").alias("share")).agg(F.avg("share")).first()[0] or 0.0
 
 
 def linked_vectors(
@@ -184,6 +195,7 @@ def linked_vectors(
     sample: int = 20_000,
     audited: int = 500,
     recall: float = 0.98,
+    evidence: int = 100,
 ) -> DataFrame:
     """Link the vectors whose cosine is ``least`` or more.
 
@@ -191,8 +203,10 @@ def linked_vectors(
     (the smallest id reachable by links, itself included) and ``kept`` (whether it is that one).
 
     The cluster centres are fitted to at most ``sample`` vectors, and all vectors are
-    indexed and searched. ``audited`` vectors are compared with all others; below a share of
-    ``recall`` of their links, every vector goes into twice as many shards. Vectors that
+    indexed and searched. ``audited`` vectors are compared with all others, and more of the
+    sample until their links belong to ``evidence`` groups. Below a share of ``recall`` of
+    these links, every vector goes into twice as many shards; if the whole sample has too
+    few groups to judge by, it goes into eight at least. Vectors that
     point the same way are searched once. Vectors that are null, zero or hold null or
     non-finite components, and rows without an id, link with nothing; shorter vectors count
     as filled up with zeros. Rows that share an id count as separate vectors of one node.
@@ -213,9 +227,16 @@ def linked_vectors(
         picked_nodes = np.array([r.node for r in picked], dtype=np.int64)
         matrix = _stack(pa.array([bytes(r.vector) for r in picked], pa.binary()))
         centres = cluster_centres(matrix, number)
-        some = picked_nodes[:audited], matrix[:audited]
-        true = stored(nodes.mapInArrow(lambda b: _true_links(b, *some, least), "a long, b long").distinct(), "true-links")
-        wanted = true.count()
+        true, start, size, known = None, 0, audited, 0
+        while start < len(picked) and known < evidence:
+            some = picked_nodes[start : start + size], matrix[start : start + size]
+            part = stored(nodes.mapInArrow(lambda b, s=some: _true_links(b, *s, least), "of long, a long, b long"), "true-links")
+            true = part if true is None else true.union(part)
+            groups = connected_groups(true.select("a", "b"))
+            known = groups.select("component").distinct().count()
+            start, size = start + size, 3 * size
+        if known < evidence and len(picked) == sample:
+            overlap = 8
         while True:
             width = min(overlap, len(centres))
             members = stored(nodes.mapInArrow(lambda b, w=width: _assigned(b, centres, w), "shard long, node long, vector binary"), "members")
@@ -223,7 +244,7 @@ def linked_vectors(
             graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
             found = members.join(graph, "node").groupBy("shard").applyInArrow(lambda t: _links(t, least), "a long, b long")
             links = stored(found.distinct(), "vector-links")
-            if width == len(centres) or true.join(links, ["a", "b"], "left_semi").count() >= recall * wanted:
+            if width == len(centres) or (known == 0 or _share_found(true, groups, links) >= recall):
                 break
             overlap *= 2
     copies = classes.groupBy("node").agg(F.sum("copies").alias("copies"))

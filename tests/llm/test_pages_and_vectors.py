@@ -52,6 +52,18 @@ def test_linked_vectors_match_brute_force(spark):
     assert 0.95 * total <= sum(r.n_links for r in found) <= total
 
 
+def test_pairs_are_found_beside_a_large_group(spark):
+    draw = np.random.default_rng(8)
+    unit = lambda m: m / np.linalg.norm(m, axis=-1, keepdims=True)
+    first, large = unit(draw.normal(size=(1500, 64))), unit(draw.normal(size=64))
+    second = unit(first + unit(draw.normal(size=first.shape)) * 0.45)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.stack((first, second), axis=1).reshape(-1, 64))]
+    rows += [(5000 + i, (large + draw.normal(size=64) * 0.01).tolist()) for i in range(300)]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), shard_size=30).where("id < 3000")
+    true = int((np.einsum("ij,ij->i", first, second) >= 0.9).sum())
+    assert true > 500 and found.where("NOT kept").count() >= 0.95 * true
+
+
 def test_loser_tree_merges_runs():
     draw = random.Random(6)
     for k in range(9):
