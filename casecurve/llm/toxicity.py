@@ -238,7 +238,7 @@ def toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-    sample: int = 1000,
+    sample: int = 2500,
     carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score all documents, learning from labelled ones.
