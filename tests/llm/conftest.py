@@ -1,21 +1,8 @@
-"""The session and scratch helpers of the other tests, for this folder too."""
+"""Rows shared by the tests of this folder."""
 
 from __future__ import annotations
 
-import tempfile
-
 import pytest
-from pyspark.sql import SparkSession
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = SparkSession.builder.master("local[4]").config("spark.sql.shuffle.partitions", "4")
-    session = builder.config("spark.ui.enabled", "false").config("spark.sql.session.timeZone", "UTC").getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    yield session
 
 
 @pytest.fixture(scope="session")
