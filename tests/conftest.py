@@ -1,13 +1,11 @@
-"""Shared fixtures: one local Spark session, the table folders, and DuckDB views."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -54,44 +52,3 @@ def odd() -> str:
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every Parquet table of ``folder`` as a view."""
-    con = duckdb.connect()
-    for f in sorted(Path(folder).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
-    return v
-
-
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in map(_norm, row))
-
-
-def same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9) -> None:
-    """Assert two row lists hold the same multiset of rows (floats compared closely)."""
-    assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
-    a = sorted(left, key=_key)
-    b = sorted(right, key=_key)
-    for x, y in zip(a, b):
-        assert len(x) == len(y)
-        for u, v in zip(x, y):
-            if isinstance(u, float) or isinstance(v, float):
-                if u is None or v is None:
-                    assert u is None and v is None, (x, y)
-                else:
-                    assert math.isclose(float(u), float(v), rel_tol=rel, abs_tol=1e-9), (x, y)
-            else:
-                assert u == v, (x, y)
-
-
-def rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]

@@ -10,7 +10,7 @@ from casecurve.plans.batch import report_batch
 from casecurve.plans.observations import most_confirmed_reports, observations_country_daily
 from casecurve.plans.rankings import most_confirmed
 from casecurve.sources.series import DATASET_TABLES, dataset_path, load_dataset
-from conftest import rows, same_rows
+from support import rows, same_rows
 
 
 def test_reports_from_csv_files_equal_those_from_tables(spark, sf0001, scratch):

@@ -15,7 +15,7 @@ from casecurve.plans.rankings import ranked_totals
 from casecurve.schema import day_columns
 from casecurve.sources.reports import read_reports
 from casecurve.sources.series import load_dataset
-from conftest import rows, same_rows
+from support import rows, same_rows
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,7 @@ from casecurve.plans.observations import observations_country_daily
 from casecurve.plans.quality import edit_diff
 from casecurve.plans.stats import state_trend_fit
 from casecurve.streaming.reports import observations_stream_country_totals
-from conftest import rows, same_rows
+from support import rows, same_rows
 
 
 def _feed(spark, folder: str, source: str, share: float) -> None:

@@ -104,7 +104,7 @@ def test_falls_and_changes_across_a_gap_in_days(spark):
 
 def test_report_batch_writes_the_four_menu_reports(spark, sf0001, scratch):
     from casecurve.plans import batch, growth, outcomes, rankings
-    from conftest import rows, same_rows
+    from support import rows, same_rows
 
     listing = {r["report"]: (r["path"], r["rows"]) for r in batch.report_batch(spark, sf0001, out_dir=scratch).collect()}
     jobs = {

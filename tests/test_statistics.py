@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from casecurve.plans import observations, stats
-from conftest import duck
+from support import duck
 
 MONTHS = [dt.date(2020 + (m - 1) // 12, (m - 1) % 12 + 1, 1) for m in range(4, 18)]
 

@@ -14,7 +14,7 @@ from casecurve.operators import tables
 from casecurve.plans import observations
 from casecurve.streaming import reports as report_streams
 from casecurve.streaming.series import SERIES_SCHEMA, merge_series_batch, read_series_table, series_upsert_stream
-from conftest import rows, same_rows
+from support import rows, same_rows
 
 
 def split_feed(source: str, target: str, parts: int) -> list[Path]:
