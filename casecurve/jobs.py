@@ -6,7 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from casecurve.plans import batch, growth, observations, outcomes, quality, rankings, series, stats
+from casecurve.plans import (
+    batch,
+    forecast,
+    growth,
+    observations,
+    outbreaks,
+    outcomes,
+    quality,
+    rankings,
+    series,
+    situation,
+    stats,
+)
+from casecurve.streaming import alerts
 from casecurve.streaming import reports as report_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -49,6 +62,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "reporting_regions_approx": observations.reporting_regions_approx,
     "observations_stream_latest": report_streams.observations_stream_latest,
     "observations_stream_country_totals": report_streams.observations_stream_country_totals,
+    "observations_history": report_streams.observations_history,
+    "outbreak_alerts_stream": alerts.outbreak_alerts_stream,
+    "county_outbreaks": outbreaks.county_outbreaks,
+    "counties_near_outbreaks": outbreaks.counties_near_outbreaks,
+    "weekly_situation_report": situation.weekly_situation_report,
+    "region_directory": situation.region_directory,
+    "country_totals_as_known": situation.country_totals_as_known,
+    "state_case_forecast": forecast.state_case_forecast,
+    "series_repair": quality.series_repair,
     "county_growth_quantiles": stats.county_growth_quantiles,
     "state_trend_fit": stats.state_trend_fit,
     "growth_profile_clusters": stats.growth_profile_clusters,

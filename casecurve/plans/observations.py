@@ -53,8 +53,8 @@ def upsert_current_reports(raw: DataFrame, table_path: str, batch_id: str | None
 
     Reports without a readable day are not merged (quarantine them with
     ``quarantine_reasons``). Merging the same reports again changes nothing.
-    Only the table's partitions for the batch's days are read back for the
-    comparison; the list of days is bounded by the calendar.
+    Only the table's rows for the batch's days are read back for the comparison;
+    the list of days is bounded by the calendar.
     """
     usable = rules.usable(raw)
     days = [r["day"] for r in usable.select("day").distinct().collect()]
@@ -66,7 +66,7 @@ def upsert_current_reports(raw: DataFrame, table_path: str, batch_id: str | None
             rules.REPORT_KEY,
             rules.REPORT_ORDER,
             batch_id=batch_id,
-            partition_by=["day"],
+            sorted_by=["day"],
             within=F.col("day").isin(days),
         )
     return days

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from casecurve.functions.sqltext import ident, str_lit
 from casecurve.operators import tables
+from casecurve.operators.measures import to_long
 from casecurve.operators.quality import changed_cells_sql, falls_sql, null_cells_sql
+from casecurve.operators.repair import repair
 from casecurve.schema import COUNTRY, PROVINCE, day_columns
 from casecurve.session import output_path
 from casecurve.sources.series import dataset_path, load_dataset
@@ -148,3 +150,19 @@ def recovered_edit_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         "province", "country", "status", F.col("changed_days").cast("int").alias("changed_days")
     )
 
+
+def series_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The global confirmed, deaths and recovered series without gaps or falls, written as a table.
+
+    Does by rule what the edited recovered series did by hand (see ``repair``). The table
+    goes under ``out_dir`` (default: the session's shared folder); a rerun over
+    unchanged files writes nothing new.
+    """
+    measures = ("confirmed", "deaths", "recovered")
+    parts = []
+    for measure in measures:
+        long = to_long(load_dataset(spark, data_dir, measure), {PROVINCE: "province", COUNTRY: "country"})
+        parts.append(repair(long, ["province", "country"]).select(F.lit(measure).alias("measure"), "*"))
+    base = out_dir or output_path(spark, "series_repair", data_dir)
+    run = "src" + tables.source_fingerprint(spark, *[dataset_path(data_dir, m) for m in measures])
+    return spark.read.parquet(tables.append_batch_once(parts[0].union(parts[1]).union(parts[2]), base, run))

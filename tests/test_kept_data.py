@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -57,8 +58,9 @@ def test_stamps_must_be_real_times(spark):
     assert [r[0] is not None for r in table.select(wall_clock("t")).collect()] == [False, False, True]
 
 
-def test_large_partition_values_can_be_split(spark, scratch):
-    table = spark.range(10).selectExpr("id", "id % 2 AS day").hint("rebalance", "day")
-    assert "REBALANCE" in table._jdf.queryExecution().executedPlan().toString()
-    written = append_batch(spark.range(10).selectExpr("id", "id % 2 AS day"), scratch, partition_by=["day"])
-    assert spark.read.parquet(written).count() == 10
+def test_batches_are_few_files_sorted_by_day(spark, scratch):
+    table = spark.range(0, 5000, 1, 7).selectExpr("id", "id % 400 AS day")
+    written = append_batch(table, scratch, sorted_by=["day"])
+    assert len(list(Path(written).glob("*.parquet"))) == 1
+    days = [r.day for r in spark.read.parquet(written).collect()]
+    assert days == sorted(days) and len(days) == 5000
