@@ -76,4 +76,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "growth_profile_clusters": stats.growth_profile_clusters,
     "registered_functions": stats.registered_functions,
     "report_batch": batch.report_batch,
+    "csv_catalog_import": batch.csv_catalog_import,
 }

@@ -28,6 +28,11 @@ REPORT_SCHEMA = StructType(
 
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 
+#: Options that give back every value of a CSV file with a header: a quote inside a field is
+#: doubled, fields may hold line breaks, and empty ones are NULL. Line breaks keep Spark from
+#: splitting a file, so large feeds should come as several files.
+CSV_OPTIONS = {"header": True, "nullValue": "", "escape": '"', "multiLine": True}
+
 
 def read_reports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw feed with the declared schema; the day stays text.
@@ -39,13 +44,7 @@ def read_reports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     if fmt == "parquet":
         return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
     if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("nullValue", "")
-            .option("mode", "PERMISSIVE")
-            .schema(REPORT_SCHEMA)
-            .csv(path)
-        )
+        return spark.read.options(**CSV_OPTIONS).schema(REPORT_SCHEMA).csv(path)
     raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from casecurve.functions.sqltext import ident
 from casecurve.schema import day_column, day_columns, parse_day_column
-from casecurve.sources.reports import read_reports
+from casecurve.sources.reports import CSV_OPTIONS, read_reports
 
 # Names the reports use for the six wide series, and the table each is stored as.
 DATASET_TABLES = {
@@ -117,7 +117,7 @@ def read_wide_series(spark: SparkSession, path: str, fmt: str = "parquet", schem
     if fmt == "parquet":
         return normalize_wide(spark.read.parquet(path))
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("nullValue", "").option("sep", ",")
+        reader = spark.read.options(**CSV_OPTIONS)
         reader = reader.schema(schema) if schema is not None else reader
         return normalize_wide(reader.csv(path))
     raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")

@@ -40,3 +40,16 @@ def test_complete_ranking(spark, sf0001):
     whole = most_confirmed(spark, sf0001, limit=None).collect()
     assert [tuple(r) for r in whole[:20]] == [tuple(r) for r in most_confirmed(spark, sf0001).collect()]
     assert len(whole) > 20
+
+
+def test_quotes_commas_and_line_breaks_survive(spark, scratch):
+    # The names are made up to try the reader.
+    names = ['A ""b"" c', " x, y ", "two\nlines", "back\\slash"]
+    with open(dataset_path(scratch, "deaths", "csv"), "w") as file:
+        file.write("Province/State,Country/Region,Lat,Long,5/1/21\n" + "".join(f'"{n}",Z,0,0,{i}\n' for i, n in enumerate(names)))
+    with open(dataset_path(scratch, "covidData", "csv"), "w") as file:
+        file.write("SNo,ObservationDate,Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n")
+        file.write("".join(f'{i},01/01/2021,"{n}",Z,,1.0,,\n' for i, n in enumerate(names)))
+    for name in ("deaths", "covidData"):
+        found = load_dataset(spark, scratch, name, "csv").select("province_state").collect()
+        assert [r[0] for r in found] == [n.replace('""', '"') for n in names]
