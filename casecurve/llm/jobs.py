@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecurve.llm.archives import capture_history, write_archives
+from casecurve.llm.clusters import cluster_vectors
+from casecurve.llm.collocations import collocations
+from casecurve.llm.credentials import credentials
 from casecurve.llm.embedding_duplicates import linked_vectors
 from casecurve.llm.language_model import model_scores
 from casecurve.llm.line_duplicates import duplicate_lines
@@ -17,7 +20,7 @@ from casecurve.llm.mixing import Mix
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
 from casecurve.llm.personal_data import personal_data
-from casecurve.llm.storage import new_folder
+from casecurve.llm.storage import new_folder, stored
 from casecurve.llm.top_k import highest_products
 from casecurve.llm.toxicity import toxicity
 
@@ -68,16 +71,24 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_scores(table(spark, data_dir, "documents"), f"{part} = 2", f"{part} = 3").withColumnRenamed("id", "doc_id")
 
 
-def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts of its e-mail and network addresses, card and phone numbers, and all spans found."""
-    found = personal_data(table(spark, data_dir, "documents"))
-    basic = ("email", "ip", "card", "phone")
+def span_summary(found: DataFrame, basic: tuple[str, ...]) -> DataFrame:
+    """Counts and a checksum of the spans of the ``basic`` kinds, and all spans as text."""
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["name"], s["start"], s["end"])))
     counts = [F.expr(f"CAST(size(filter(spans, s -> s.name = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in basic]
     base = listed(F.filter("spans", lambda s: s["name"].isin(*basic)))
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts of its e-mail and network addresses, card and phone numbers, and all spans found."""
+    return span_summary(personal_data(table(spark, data_dir, "documents")), ("email", "ip", "card", "phone"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts of its assigned secrets, access keys and long hexadecimal numbers, and all spans found."""
+    return span_summary(credentials(table(spark, data_dir, "documents")), ("assign", "access", "hex"))
+
+
 def near_copies_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line with any words: its group of near copies and whether it is the one to keep."""
     return duplicate_lines(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
@@ -99,3 +110,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(table(spark, data_dir, "pages"), path)
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "key", "history")
     return capture_history(spark, path).select(*columns)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: its cluster among 40, its squared distance, and the sums of these distances."""
+    found, centroids = cluster_vectors(table(spark, data_dir, "embeddings"))
+    found = stored(found, "clusters")
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster from here on.
+    texts = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids)], "cluster int, components string")
+    whole = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
+    about = inertia.join(texts, "cluster").join(whole).select("*", F.sha2("components", 256).alias("centroid_sha256"))
+    return found.join(F.broadcast(about), "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2000 phrases whose words occur together far more often than apart."""
+    return collocations(table(spark, data_dir, "documents"))
