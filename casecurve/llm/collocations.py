@@ -12,9 +12,11 @@ over these groups; if it lets an infrequent phrase pass, the next count drops wh
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,16 +26,18 @@ from casecurve.llm.storage import stored
 PIECE_ENDS = b".,;:!?" + bytes(range(0x0A, 0x0E))
 #: Words are 64-bit hashes, 0 stands between pieces. A phrase's key is its words' hashes, 8 bytes each.
 RELATION = "lang string, words binary"
+VOCABULARY = pa.list_(pa.struct([("key", pa.binary()), ("text", pa.binary()), ("f", pa.int64())]))
 TOKENS = f"{RELATION}, n long, vocabulary array<struct<key: binary, text: binary, f: long>>"
 COUNTS = "lang string, key binary, f long"
 #: The bit table has 2^26 bits, in words of 64.
 BITS = 26
+#: Words in a row of the relation, and words counted at a time. A task reads a whole row group, so these are small.
+ROW, AT_A_TIME = 1 << 15, 1 << 22
+SMALL_GROUPS = {"parquet.block.size": 1 << 24}
 
 
 def _keys(hashes: np.ndarray):
     """Rows of word hashes as an Arrow column of keys."""
-    import pyarrow as pa
-
     width = 8 * (hashes.shape[1] if hashes.ndim > 1 else 1)
     data = np.ascontiguousarray(hashes)
     offsets = np.arange(len(hashes) + 1, dtype=np.int64) * width
@@ -41,12 +45,30 @@ def _keys(hashes: np.ndarray):
     return large.cast(pa.binary())
 
 
-def _tokens(batches):
-    import pyarrow as pa
+def _rows(lang: str, relation: np.ndarray):
+    """The relation cut into rows behind ends of pieces."""
+    ends = np.flatnonzero(relation == 0) + 1
+    cuts = np.unique(np.append(ends[np.searchsorted(ends, np.arange(ROW, len(relation), ROW))], (0, len(relation))))
+    rows = [relation[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+    columns = [pa.array([lang] * len(rows)), pa.array([r.tobytes() for r in rows], pa.binary()), pa.array([int(np.count_nonzero(r)) for r in rows], pa.int64())]
+    return pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), VOCABULARY)], ["lang", "words", "n", "vocabulary"])
+
 
+def _vocabulary(lang: str, held: list[tuple]):
+    """One row with the distinct words of several chunks, how they are spelled and how often they occur."""
+    hashes, at, which = np.unique(np.concatenate([h for h, _, _ in held]), return_index=True, return_inverse=True)
+    texts = [t for _, some, _ in held for t in some]
+    counts = np.bincount(which, np.concatenate([c for _, _, c in held])).astype(np.int64)
+    words = pa.StructArray.from_arrays([_keys(hashes), pa.array([texts[i] for i in at.tolist()], pa.binary()), pa.array(counts)], ["key", "text", "f"])
+    words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return pa.RecordBatch.from_arrays([pa.array([lang]), pa.nulls(1, pa.binary()), pa.array([0], pa.int64()), words], ["lang", "words", "n", "vocabulary"])
+
+
+def _tokens(batches):
     hasher = WordHasher(b" \t" + PIECE_ENDS)
     ends = np.zeros(256, dtype=bool)
     ends[list(PIECE_ENDS)] = True
+    held = defaultdict(list)
     for batch in batches:
         langs = batch.column(0).to_pylist()
         texts = as_bytes(batch.column(1))
@@ -60,14 +82,13 @@ def _tokens(batches):
                 piece = np.cumsum(ends[np.frombuffer(joined, dtype=np.uint8)], dtype=np.int32)[words.first]
                 # A hash of 0 would look like the end of a piece.
                 hashes = np.maximum(words.hashes, np.uint64(1))
-                relation = np.insert(hashes, np.flatnonzero(np.diff(piece)) + 1, np.uint64(0))
+                yield _rows(lang, np.insert(hashes, np.append(np.flatnonzero(np.diff(piece)) + 1, len(piece)), np.uint64(0)))
                 distinct, at, counts = np.unique(hashes, return_index=True, return_counts=True)
-                spelled = [joined[a:b].lower() for a, b in zip(words.first[at].tolist(), words.last[at].tolist())]
-                columns = [_keys(distinct), pa.array(spelled, pa.binary()), pa.array(counts.astype(np.int64))]
-                vocabulary = pa.StructArray.from_arrays(columns, ["key", "text", "f"])
-                vocabulary = pa.ListArray.from_arrays(pa.array([0, len(vocabulary)], pa.int32()), vocabulary)
-                columns = [pa.array([lang]), pa.array([relation.tobytes()], pa.binary()), pa.array([len(hashes)], pa.int64()), vocabulary]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "n", "vocabulary"])
+                held[lang].append((distinct, [joined[a:b].lower() for a, b in zip(words.first[at].tolist(), words.last[at].tolist())], counts))
+                if sum(len(h) for h, _, _ in held[lang]) > AT_A_TIME // 8:
+                    yield _vocabulary(lang, held.pop(lang))
+    for lang, some in held.items():
+        yield _vocabulary(lang, some)
 
 
 def _seed(lang: str) -> np.uint64:
@@ -97,19 +118,25 @@ def _blocks(batches):
 
 
 def _counted(batches, k: int):
-    import pyarrow as pa
-
+    """Counts of all phrases of ``k`` words, added up over many rows of a language."""
+    held = defaultdict(list)
     for lang, words in _blocks(batches):
-        _, phrases = _phrases(words, k)
-        _, at, counts = np.unique(_fold(phrases, _seed(lang)), return_index=True, return_counts=True)
-        keys = _keys(np.stack([w[at] for w in phrases], axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), keys, pa.array(counts.astype(np.int64))], ["lang", "key", "f"])
+        held[lang].append(words)
+        if sum(map(len, held[lang])) > AT_A_TIME:
+            yield _groups(lang, np.concatenate(held.pop(lang)), k)
+    for lang, some in held.items():
+        yield _groups(lang, np.concatenate(some), k)
+
+
+def _groups(lang: str, words: np.ndarray, k: int):
+    _, phrases = _phrases(words, k)
+    _, at, counts = np.unique(_fold(phrases, _seed(lang)), return_index=True, return_counts=True)
+    keys = _keys(np.stack([w[at] for w in phrases], axis=1))
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), keys, pa.array(counts.astype(np.int64))], ["lang", "key", "f"])
 
 
 def _bits(batches):
     """The bits of frequent phrases, as words of the table."""
-    import pyarrow as pa
-
     for batch in batches:
         langs, keys = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         bits = np.zeros(len(keys), dtype=np.uint64)
@@ -149,8 +176,6 @@ def frequent_runs(words: np.ndarray, k: int, seed: np.uint64, table: np.ndarray)
 
 
 def _kept(batches, k: int, table):
-    import pyarrow as pa
-
     for lang, words in _blocks(batches):
         runs = frequent_runs(words, k, _seed(lang), table.value)
         if len(runs):
@@ -178,15 +203,15 @@ def collocations(
     are told apart by 64-bit hashes.
     """
     rows = documents.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("string").alias("text"))
-    tokens = stored(rows.mapInArrow(_tokens, TOKENS), "occurrences")
+    tokens = stored(rows.mapInArrow(_tokens, TOKENS), "occurrences", **SMALL_GROUPS)
     sizes = tokens.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = tokens.select("lang", F.inline("vocabulary")).groupBy("lang", "key").agg(F.sum("f").alias("f"), F.min("text").alias("text"))
+    words = tokens.select("lang", F.inline("vocabulary")).groupBy("lang", "key", "text").agg(F.sum("f").alias("f"))
     words = stored(words.where(F.col("f") >= least), "words")
-    relation, levels = tokens.select("lang", "words"), [words.select("lang", "key", "f")]
+    relation, levels = tokens.select("lang", "words").where("words IS NOT NULL"), [words.select("lang", "key", "f")]
     context = documents.sparkSession.sparkContext
     for k in range(2, longest + 1):
         table = context.broadcast(bit_table(levels[-1]))
-        relation = stored(relation.mapInArrow(lambda b, k=k, table=table: _kept(b, k - 1, table), RELATION), f"occurrences-{k}")
+        relation = stored(relation.mapInArrow(lambda b, k=k, table=table: _kept(b, k - 1, table), RELATION), f"occurrences-{k}", **SMALL_GROUPS)
         counts = relation.mapInArrow(lambda b, k=k: _counted(b, k), COUNTS).groupBy("lang", "key").agg(F.sum("f").alias("f"))
         levels.append(stored(counts.where(F.col("f") >= least), f"phrases-{k}"))
     return _ranked(levels, words, sizes, top)

@@ -19,9 +19,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written as Parquet and read again."""
+def stored(table: DataFrame, name: str, **options) -> DataFrame:
+    """``table`` written as Parquet, with the writer's ``options``, and read again."""
     spark = table.sparkSession
     path = new_folder(spark, name)
-    table.write.parquet(path)
+    table.write.options(**options).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
