@@ -5,8 +5,9 @@ with the word behind it, which lies at the next position, counts the groups, and
 keeps the occurrences of frequent ones: only these can be part of longer frequent phrases.
 Every level's relation is written to the shared folder.
 
-Which groups are frequent is decided by exact counts. Occurrences are then kept by a bit table of fixed size
-over these groups; if it lets an infrequent phrase pass, the next count drops what came of it.
+Most phrases occur once, so they are first counted by 40-bit hashes, which take little room in a
+shuffle. Where a hash reaches the number asked for, a bit table of fixed size remembers it; only
+phrases it lets pass are counted exactly and go on to the next level.
 """
 
 from __future__ import annotations
@@ -24,11 +25,14 @@ from casecurve.llm.hashing import WordHasher, as_bytes, in_chunks, mix
 from casecurve.llm.storage import stored
 
 PIECE_ENDS = b".,;:!?" + bytes(range(0x0A, 0x0E))
-#: Words are 64-bit hashes, 0 stands between pieces. A phrase's key is its words' hashes, 8 bytes each.
-RELATION = "lang string, words binary"
+#: Words are 64-bit hashes, 0 stands between pieces. A row lists its distinct ones and each word's place
+#: among them. A phrase's key is its words' hashes, 8 bytes each.
+RELATION = "lang string, words binary, places binary"
 VOCABULARY = pa.list_(pa.struct([("key", pa.binary()), ("text", pa.binary()), ("f", pa.int64())]))
 TOKENS = f"{RELATION}, n long, vocabulary array<struct<key: binary, text: binary, f: long>>"
 COUNTS = "lang string, key binary, f long"
+BUCKETS = "part int, gaps binary, counts binary"
+HASH_BITS = 40
 #: The bit table has 2^26 bits, in words of 64.
 BITS = 26
 #: Words in a row of the relation, and words counted at a time. A task reads a whole row group, so these are small.
@@ -45,13 +49,39 @@ def _keys(hashes: np.ndarray):
     return large.cast(pa.binary())
 
 
+def _relation(lang: str, rows: list[np.ndarray]) -> list:
+    """Arrow columns of the relation for some runs of words."""
+    distinct, places = zip(*(np.unique(r, return_inverse=True) for r in rows))
+    small = [p.astype(np.uint16 if len(d) <= 1 << 16 else np.uint32) for d, p in zip(distinct, places)]
+    return [pa.array([lang] * len(rows)), *(pa.array([x.tobytes() for x in some], pa.binary()) for some in (distinct, small))]
+
+
+def _blocks(batches):
+    """The relation's rows one by one, as language and words."""
+    for batch in batches:
+        for lang, distinct, places in zip(*batch.columns[:3]):
+            distinct = np.frombuffer(distinct.as_buffer(), dtype=np.uint64)
+            yield lang.as_py(), distinct[np.frombuffer(places.as_buffer(), dtype=np.uint16 if len(distinct) <= 1 << 16 else np.uint32)]
+
+
+def _gathered(batches):
+    """The words of many rows of a language at a time."""
+    held = defaultdict(list)
+    for lang, words in _blocks(batches):
+        held[lang].append(words)
+        if sum(map(len, held[lang])) > AT_A_TIME:
+            yield lang, np.concatenate(held.pop(lang))
+    for lang, some in held.items():
+        yield lang, np.concatenate(some)
+
+
 def _rows(lang: str, relation: np.ndarray):
     """The relation cut into rows behind ends of pieces."""
     ends = np.flatnonzero(relation == 0) + 1
     cuts = np.unique(np.append(ends[np.searchsorted(ends, np.arange(ROW, len(relation), ROW))], (0, len(relation))))
     rows = [relation[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
-    columns = [pa.array([lang] * len(rows)), pa.array([r.tobytes() for r in rows], pa.binary()), pa.array([int(np.count_nonzero(r)) for r in rows], pa.int64())]
-    return pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), VOCABULARY)], ["lang", "words", "n", "vocabulary"])
+    n = pa.array([int(np.count_nonzero(r)) for r in rows], pa.int64())
+    return pa.RecordBatch.from_arrays([*_relation(lang, rows), n, pa.nulls(len(rows), VOCABULARY)], ["lang", "words", "places", "n", "vocabulary"])
 
 
 def _vocabulary(lang: str, held: list[tuple]):
@@ -61,7 +91,7 @@ def _vocabulary(lang: str, held: list[tuple]):
     counts = np.bincount(which, np.concatenate([c for _, _, c in held])).astype(np.int64)
     words = pa.StructArray.from_arrays([_keys(hashes), pa.array([texts[i] for i in at.tolist()], pa.binary()), pa.array(counts)], ["key", "text", "f"])
     words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
-    return pa.RecordBatch.from_arrays([pa.array([lang]), pa.nulls(1, pa.binary()), pa.array([0], pa.int64()), words], ["lang", "words", "n", "vocabulary"])
+    return pa.RecordBatch.from_arrays([pa.array([lang]), *[pa.nulls(1, pa.binary())] * 2, pa.array([0], pa.int64()), words], ["lang", "words", "places", "n", "vocabulary"])
 
 
 def _tokens(batches):
@@ -110,60 +140,70 @@ def _phrases(words: np.ndarray, k: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return starts, [words[starts + i] for i in range(k)]
 
 
-def _blocks(batches):
-    """The relation's rows one by one, as language and words."""
-    for batch in batches:
-        for lang, words in zip(batch.column(0), batch.column(1)):
-            yield lang.as_py(), np.frombuffer(words.as_buffer(), dtype=np.uint64)
+def _bytes_by_place(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on; those that are all 0 compress to nothing."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
-def _counted(batches, k: int):
-    """Counts of all phrases of ``k`` words, added up over many rows of a language."""
-    held = defaultdict(list)
-    for lang, words in _blocks(batches):
-        held[lang].append(words)
-        if sum(map(len, held[lang])) > AT_A_TIME:
-            yield _groups(lang, np.concatenate(held.pop(lang)), k)
-    for lang, some in held.items():
-        yield _groups(lang, np.concatenate(some), k)
+def _numbers(data: bytes, kind) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _groups(lang: str, words: np.ndarray, k: int):
-    _, phrases = _phrases(words, k)
-    _, at, counts = np.unique(_fold(phrases, _seed(lang)), return_index=True, return_counts=True)
-    keys = _keys(np.stack([w[at] for w in phrases], axis=1))
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), keys, pa.array(counts.astype(np.int64))], ["lang", "key", "f"])
+def _hashed(batches, k: int, parts: int):
+    """Counts of phrases by hash, cut into ``parts`` ranges of hashes and kept as gaps between them."""
+    for lang, words in _gathered(batches):
+        hashes, counts = np.unique(_fold(_phrases(words, k)[1], _seed(lang)) >> np.uint64(64 - HASH_BITS), return_counts=True)
+        part = (hashes * np.uint64(parts)) >> np.uint64(HASH_BITS)
+        numbers, first = np.unique(part, return_index=True)
+        each = [slice(a, b) for a, b in zip(first.tolist(), [*first[1:].tolist(), len(part)])]
+        gaps = [_bytes_by_place(np.diff(hashes[s], prepend=np.uint64(0))) for s in each]
+        columns = [pa.array(numbers.astype(np.int32)), pa.array(gaps, pa.binary()), pa.array([_bytes_by_place(counts[s].astype(np.uint32)) for s in each], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "gaps", "counts"])
 
 
-def _bits(batches):
-    """The bits of frequent phrases, as words of the table."""
-    for batch in batches:
-        langs, keys = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        bits = np.zeros(len(keys), dtype=np.uint64)
-        for lang in set(langs):
-            own = [i for i, x in enumerate(langs) if x == lang]
-            hashes = np.frombuffer(b"".join(keys[i] for i in own), dtype=np.uint64).reshape(len(own), -1)
-            bits[own] = _fold(list(hashes.T), _seed(lang)) >> np.uint64(64 - BITS)
-        columns = [(bits >> np.uint64(6)).astype(np.int32), (np.uint64(1) << (bits & np.uint64(63))).view(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slot", "bits"])
-
-
-def bit_table(frequent: DataFrame) -> np.ndarray:
-    """The bit table of frequent phrases; 8 MB, however many there are."""
-    slots = frequent.select("lang", "key").mapInArrow(_bits, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+def _reaching(rows: pa.Table, least: int) -> pa.Table:
+    """The bits of hashes that are counted ``least`` times in a range, as words of the bit table."""
+    hashes = np.concatenate([np.cumsum(_numbers(g, np.uint64), dtype=np.uint64) for g in rows["gaps"].to_pylist()])
+    counts = np.concatenate([_numbers(c, np.uint32) for c in rows["counts"].to_pylist()])
+    distinct, which = np.unique(hashes, return_inverse=True)
+    bits = distinct[np.bincount(which, counts) >= least] >> np.uint64(HASH_BITS - BITS)
+    return pa.table({"slot": (bits >> np.uint64(6)).astype(np.int32), "bits": (np.uint64(1) << (bits & np.uint64(63))).view(np.int64)})
+
+
+def bit_table(relation: DataFrame, k: int, parts: int, least: int) -> np.ndarray:
+    """A table that lets all phrases of ``k`` words with ``least`` occurrences pass, and few others; it takes 8 MB."""
+    hashed = relation.mapInArrow(lambda batches: _hashed(batches, k, parts), BUCKETS)
+    bits = hashed.groupBy("part").applyInArrow(lambda rows: _reaching(rows, least), "slot int, bits long")
+    slots = bits.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(1 << (BITS - 6), dtype=np.uint64)
     table[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
     return table
 
 
+def _passing(phrases: list[np.ndarray], seed: np.uint64, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of phrases, and which of them the table lets pass."""
+    hashes = _fold(phrases, seed)
+    bits = hashes >> np.uint64(64 - BITS)
+    return hashes, (table[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _counted(batches, k: int, table):
+    """Counts of the phrases of ``k`` words that the table lets pass."""
+    for lang, words in _gathered(batches):
+        _, phrases = _phrases(words, k)
+        hashes, able = _passing(phrases, _seed(lang), table.value)
+        _, at, counts = np.unique(hashes[able], return_index=True, return_counts=True)
+        keys = _keys(np.stack([w[able][at] for w in phrases], axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), keys, pa.array(counts.astype(np.int64))], ["lang", "key", "f"])
+
+
 def frequent_runs(words: np.ndarray, k: int, seed: np.uint64, table: np.ndarray) -> np.ndarray:
-    """The longest runs in which all phrases of ``k`` words are in the table, with 0 behind each.
+    """The longest runs whose phrases of ``k`` words all pass the table, with 0 behind each.
 
     Runs may share words: the phrase that joins them is missing.
     """
     starts, phrases = _phrases(words, k)
-    bits = _fold(phrases, seed) >> np.uint64(64 - BITS)
-    starts = starts[(table[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1]
+    starts = starts[_passing(phrases, seed, table)[1]]
     if not len(starts):
         return words[:0]
     first = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
@@ -179,7 +219,7 @@ def _kept(batches, k: int, table):
     for lang, words in _blocks(batches):
         runs = frequent_runs(words, k, _seed(lang), table.value)
         if len(runs):
-            yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([runs.tobytes()], pa.binary())], ["lang", "words"])
+            yield pa.RecordBatch.from_arrays(_relation(lang, [runs]), ["lang", "words", "places"])
 
 
 def collocations(
@@ -207,12 +247,15 @@ def collocations(
     sizes = tokens.groupBy("lang").agg(F.sum("n").alias("n"))
     words = tokens.select("lang", F.inline("vocabulary")).groupBy("lang", "key", "text").agg(F.sum("f").alias("f"))
     words = stored(words.where(F.col("f") >= least), "words")
-    relation, levels = tokens.select("lang", "words").where("words IS NOT NULL"), [words.select("lang", "key", "f")]
+    relation, levels = tokens.select("lang", "words", "places").where("words IS NOT NULL"), [words.select("lang", "key", "f")]
     context = documents.sparkSession.sparkContext
+    # A range of hashes holds about four million phrases.
+    parts = ((tokens.agg(F.sum("n")).first()[0] or 0) >> 22) + 1
+    table = context.broadcast(bit_table(relation, 1, parts, least))
     for k in range(2, longest + 1):
-        table = context.broadcast(bit_table(levels[-1]))
         relation = stored(relation.mapInArrow(lambda b, k=k, table=table: _kept(b, k - 1, table), RELATION), f"occurrences-{k}", **SMALL_GROUPS)
-        counts = relation.mapInArrow(lambda b, k=k: _counted(b, k), COUNTS).groupBy("lang", "key").agg(F.sum("f").alias("f"))
+        table = context.broadcast(bit_table(relation, k, parts, least))
+        counts = relation.mapInArrow(lambda b, k=k, table=table: _counted(b, k, table), COUNTS).groupBy("lang", "key").agg(F.sum("f").alias("f"))
         levels.append(stored(counts.where(F.col("f") >= least), f"phrases-{k}"))
     return _ranked(levels, words, sizes, top)
 
