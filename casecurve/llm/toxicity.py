@@ -130,17 +130,28 @@ def learn(texts: list[bytes], labels: list[int], rounds: int = 25) -> Tagger | N
     """Fit a tagger to labelled documents; None unless both labels occur with words."""
     single = without_copies(texts)
     texts, labels = [texts[i] for i in single], [labels[i] for i in single]
-    words, found = features(WordHasher(NOT_LETTERS), texts)
-    document = np.repeat(np.arange(len(texts)), words.counts)
+    # A few documents at a time, here and below, so that memory stays small.
+    hasher = WordHasher(NOT_LETTERS)
+    some = [(w.counts, f) for w, f in (features(hasher, texts[part]) for part in in_chunks(texts))]
+    counts = np.concatenate([c for c, _ in some]) if some else np.zeros(0, dtype=int)
+    document = np.repeat(np.arange(len(texts)), counts)
     label = np.array(labels, dtype=bool)
     toxic_docs, clean_docs = np.count_nonzero(label), np.count_nonzero(~label)
     if not len(document) or not toxic_docs or not clean_docs or not label[document].any():
         return None
-    keys, which = np.unique(found, return_inverse=True)
-    which = which.reshape(found.shape)
-    seen = np.unique(np.repeat(document, found.shape[1]) * len(keys) + which.ravel())
-    in_toxic = np.bincount(seen[label[seen // len(keys)]] % len(keys), minlength=len(keys))
-    in_clean = np.bincount(seen[~label[seen // len(keys)]] % len(keys), minlength=len(keys))
+    keys = np.unique(np.concatenate([np.unique(f) for _, f in some]))
+    which = np.concatenate([np.searchsorted(keys, f).astype(np.int32) for _, f in some])
+    del some
+    starts = np.flatnonzero(np.diff(document, prepend=-1))
+    edges = np.append(starts, len(which))
+    firsts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(which), 100_000)), len(starts)))
+    cuts = [(edges[i], edges[j], i, j) for i, j in zip(firsts[:-1].tolist(), firsts[1:].tolist())]
+    in_toxic, in_clean = np.zeros(len(keys), dtype=int), np.zeros(len(keys), dtype=int)
+    for a, b, _, _ in cuts:
+        seen = np.unique(np.repeat(document[a:b], which.shape[1]) * len(keys) + which[a:b].ravel())
+        toxic = label[seen // len(keys)]
+        in_toxic += np.bincount(seen[toxic] % len(keys), minlength=len(keys))
+        in_clean += np.bincount(seen[~toxic] % len(keys), minlength=len(keys))
     odds = np.log((in_toxic + 0.1) / (toxic_docs + 1)) - np.log((in_clean + 0.1) / (clean_docs + 1))
     # A word is tagged toxic if its use in toxic documents can't be chance, given how many
     # features are frequent enough to tell; without such words, the likeliest of each toxic document is.
@@ -153,26 +164,20 @@ def learn(texts: list[bytes], labels: list[int], rounds: int = 25) -> Tagger | N
         a, b = np.searchsorted(document, [d, d + 1])
         if a < b:
             tags[a + int(np.argmax(odds[which[a:b]].max(axis=1)))] = True
-    starts = np.flatnonzero(np.diff(document, prepend=-1))
     common = in_toxic + in_clean >= 2
     tagger = Tagger(keys[common], np.zeros(np.count_nonzero(common)), -3.0, np.zeros((2, 2)))
-    places = np.where(common[which], (np.cumsum(common) - 1)[which], len(tagger.keys)).astype(np.int32)
+    places = np.where(common, np.cumsum(common) - 1, len(tagger.keys)).astype(np.int32)[which]
     del which
     inner = np.setdiff1d(np.arange(len(tags)), starts)
     true_pairs = np.zeros((2, 2))
     np.add.at(true_pairs, (tags[inner - 1].astype(int), tags[inner].astype(int)), 1)
     wanted = np.bincount(places[tags].ravel(), minlength=len(tagger.keys) + 1)[:-1]
     size = np.bincount(places.ravel(), minlength=len(tagger.keys) + 1)[:-1]
-    firsts = np.searchsorted(starts, np.arange(0, len(places), 100_000))
-    firsts = np.unique(np.append(firsts, len(starts)))
-    edges = np.append(starts, len(places))
-    cuts = [(edges[i], edges[j], i, j) for i, j in zip(firsts[:-1].tolist(), firsts[1:].tolist())]
     squares, scale = np.full(len(tagger.keys), 1e-8), np.maximum(np.sqrt(size), 1)
     for _ in range(rounds):
-        # A few documents at a time, so that memory stays small.
         parts = [tagger.marginals(places[a:b], starts[i:j] - a, with_pairs=True) for a, b, i, j in cuts]
         toxic, pairs = np.concatenate([t for t, _ in parts]), sum(p for _, p in parts)
-        expected = np.bincount(places.ravel(), np.repeat(toxic, places.shape[1]), len(tagger.keys) + 1)[:-1]
+        expected = sum(np.bincount(column, toxic, len(tagger.keys) + 1) for column in places.T)[:-1]
         slope = (wanted - expected - 0.02 * tagger.weights) / scale
         squares += slope**2
         tagger.weights += slope / np.sqrt(squares)
@@ -183,7 +188,8 @@ def learn(texts: list[bytes], labels: list[int], rounds: int = 25) -> Tagger | N
     tagger.keys, tagger.weights = tagger.keys[kept], tagger.weights[kept]
     if not len(tagger.keys):
         return None
-    top = np.maximum.reduceat(tagger.marginals(tagger.places(found), starts), starts)
+    places = np.append(np.where(kept, np.cumsum(kept) - 1, len(tagger.keys)), len(tagger.keys)).astype(np.int32)[places]
+    top = np.concatenate([np.maximum.reduceat(tagger.marginals(places[a:b], starts[i:j] - a), starts[i:j] - a) for a, b, i, j in cuts])
     _calibrate(tagger, _log_odds(top), label[document[starts]])
     return tagger
 
@@ -239,6 +245,7 @@ def toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     sample: int = 2500,
+    longest: int = 20_000,
     carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score all documents, learning from labelled ones.
@@ -246,7 +253,7 @@ def toxicity(
     Returns ``id``, ``score`` (0 to 1) and ``spans`` (start and end of the toxic words, in
     characters, with their probabilities) for every row. ``labels`` names the documents to
     learn from with labels 0 and 1; the tagger is fitted to at most ``sample`` documents of
-    each label, chosen by a hash of the id. A repeated id counts as toxic if any of its
+    each label, chosen by a hash of the id; those of more than ``longest`` characters are passed over. A repeated id counts as toxic if any of its
     labels says so. Null and empty texts have no words and get the lowest score. Without
     labelled documents of both kinds, all documents get it. The columns ``carried`` are
     returned with each row's score, which tells rows apart whose ids are null or repeated.
@@ -256,7 +263,8 @@ def toxicity(
     known = labels.select(key, F.col(label_column).cast("int").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
     known = known.groupBy("id").agg(F.max("label").alias("label"))
     picked = [known.where(f"label = {v}").orderBy(F.xxhash64("id"), "id").limit(sample) for v in (0, 1)]
-    learned = rows.select("id", "text").join(F.broadcast(picked[0].union(picked[1])), "id").collect()
+    short = rows.select("id", "text").where(F.coalesce(F.char_length("text"), F.lit(0)) <= longest)
+    learned = short.join(F.broadcast(picked[0].union(picked[1])), "id").collect()
     learned = sorted({(r.id, r.text or "", r.label) for r in learned})
     tagger = learn([t.encode("utf-8", "replace") for _, t, _ in learned], [y for _, _, y in learned]) if learned else None
     scored = StructType.fromDDL("id long, score double, spans array<struct<start: long, end: long, probability: double>>")
