@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecurve.llm.hashing import WordHasher, as_bytes, in_chunks
+from casecurve.llm.storage import stored
 from casecurve.llm.toxicity import NOT_LETTERS
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -130,7 +131,9 @@ def common_words(documents: DataFrame, text_column: str = "text", most: int = 20
     """The ``most`` frequent words of 3 to 20 letters in all documents, with their ranks from 1."""
     counts = documents.select(F.col(text_column).cast("string")).mapInArrow(_word_counts, "word string, n long")
     counts = counts.where(F.char_length("word").between(WORD_LENGTHS[0], WORD_LENGTHS[-1])).groupBy("word").agg(F.sum("n").alias("n"))
-    return {r.word: i + 1 for i, r in enumerate(counts.orderBy(F.col("n").desc(), "word").limit(most).collect())}
+    # Written down first: a limit that is collected at once sends so many rows of every task to the driver.
+    first = stored(counts.orderBy(F.col("n").desc(), "word").limit(most), "common-words").collect()
+    return {r.word: i + 1 for i, r in enumerate(sorted(first, key=lambda r: (-r.n, r.word)))}
 
 
 def _found(batches, ranks: dict[str, int], least: float):
