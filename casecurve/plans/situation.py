@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from casecurve.functions.scalar import growth_pct
 from casecurve.operators import tables
@@ -58,7 +59,7 @@ REGION_FEEDS = (
 )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def compose(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
 
