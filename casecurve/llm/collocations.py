@@ -30,7 +30,8 @@ PIECE_ENDS = b".,;:!?" + bytes(range(0x0A, 0x0E))
 RELATION = "lang string, words binary, places binary"
 VOCABULARY = pa.list_(pa.struct([("key", pa.binary()), ("text", pa.binary()), ("f", pa.int64())]))
 TOKENS = f"{RELATION}, n long, vocabulary array<struct<key: binary, text: binary, f: long>>"
-COUNTS = "lang string, key binary, f long"
+PACKED = "lang string, part int, keys binary, counts binary, texts array<binary>"
+COUNTS = "lang string, key binary, f long, text binary"
 BUCKETS = "part int, gaps binary, counts binary"
 HASH_BITS = 40
 #: The bit table has 2^26 bits, in words of 64.
@@ -187,14 +188,52 @@ def _passing(phrases: list[np.ndarray], seed: np.uint64, table: np.ndarray) -> t
     return hashes, (table[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _counted(batches, k: int, table):
+def _packed(lang: str, hashes: np.ndarray, keys: np.ndarray, counts: np.ndarray, parts: int, texts: list | None = None):
+    """Counts of phrases, one row for each range of hashes."""
+    order = np.argsort(hashes, kind="stable")
+    part = ((hashes[order] >> np.uint64(64 - HASH_BITS)) * np.uint64(parts)) >> np.uint64(HASH_BITS)
+    numbers, first = np.unique(part, return_index=True)
+    each = [order[a:b] for a, b in zip(first.tolist(), [*first[1:].tolist(), len(part)])]
+    data = [pa.array([x[s].tobytes() for s in each], pa.binary()) for x in (keys, counts.astype(np.int64))]
+    spelled = pa.array([texts and [texts[i] for i in s.tolist()] for s in each], pa.list_(pa.binary()))
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(each), pa.string()), pa.array(numbers.astype(np.int32)), *data, spelled], ["lang", "part", "keys", "counts", "texts"])
+
+
+def _spelled(batches, parts: int, table):
+    """Counts and spellings of the words that the table lets pass."""
+    for batch in batches:
+        for lang, vocabulary in zip(batch.column(0).to_pylist(), batch.column(1)):
+            keys, texts, counts = (vocabulary.values.field(c) for c in ("key", "text", "f"))
+            keys = np.frombuffer(b"".join(keys.to_pylist()), dtype=np.uint64)
+            hashes, able = _passing([keys], _seed(lang), table.value)
+            texts = [t for t, x in zip(texts.to_pylist(), able.tolist()) if x]
+            yield _packed(lang, hashes[able], keys[able], counts.to_numpy()[able], parts, texts)
+
+
+def _counted(batches, k: int, parts: int, table):
     """Counts of the phrases of ``k`` words that the table lets pass."""
     for lang, words in _gathered(batches):
         _, phrases = _phrases(words, k)
         hashes, able = _passing(phrases, _seed(lang), table.value)
-        _, at, counts = np.unique(hashes[able], return_index=True, return_counts=True)
-        keys = _keys(np.stack([w[able][at] for w in phrases], axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), keys, pa.array(counts.astype(np.int64))], ["lang", "key", "f"])
+        distinct, at, counts = np.unique(hashes[able], return_index=True, return_counts=True)
+        yield _packed(lang, distinct, np.stack([w[able][at] for w in phrases], axis=1), counts, parts)
+
+
+def _frequent(rows: pa.Table, k: int, least: int) -> pa.Table:
+    """The phrases of a language and range of hashes that occur ``least`` times."""
+    keys = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in rows["keys"].to_pylist()]).reshape(-1, k)
+    counts = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in rows["counts"].to_pylist()])
+    _, at, which = np.unique(keys.view([("", np.uint64)] * k).ravel(), return_index=True, return_inverse=True)
+    f = np.bincount(which, counts).astype(np.int64)
+    at, f = at[f >= least], f[f >= least]
+    texts = [t for some in rows["texts"].to_pylist() for t in some or ()]
+    texts = pa.array([texts[i] for i in at.tolist()] if texts else [None] * len(at), pa.binary())
+    return pa.table({"lang": pa.array([rows["lang"][0].as_py()] * len(at), pa.string()), "key": _keys(keys[at]), "f": f, "text": texts})
+
+
+def frequent(packed: DataFrame, k: int, least: int) -> DataFrame:
+    """The phrases of ``k`` words with ``least`` occurrences, from the tasks' counts."""
+    return packed.groupBy("lang", "part").applyInArrow(lambda rows: _frequent(rows, k, least), COUNTS)
 
 
 def frequent_runs(words: np.ndarray, k: int, seed: np.uint64, table: np.ndarray) -> np.ndarray:
@@ -245,18 +284,19 @@ def collocations(
     rows = documents.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).cast("string").alias("text"))
     tokens = stored(rows.mapInArrow(_tokens, TOKENS), "occurrences", **SMALL_GROUPS)
     sizes = tokens.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = tokens.select("lang", F.inline("vocabulary")).groupBy("lang", "key", "text").agg(F.sum("f").alias("f"))
-    words = stored(words.where(F.col("f") >= least), "words")
-    relation, levels = tokens.select("lang", "words", "places").where("words IS NOT NULL"), [words.select("lang", "key", "f")]
+    relation = tokens.select("lang", "words", "places").where("words IS NOT NULL")
     context = documents.sparkSession.sparkContext
     # A range of hashes holds about four million phrases.
     parts = ((tokens.agg(F.sum("n")).first()[0] or 0) >> 22) + 1
     table = context.broadcast(bit_table(relation, 1, parts, least))
+    vocabulary = tokens.select("lang", "vocabulary").where("vocabulary IS NOT NULL")
+    words = stored(frequent(vocabulary.mapInArrow(lambda b, table=table: _spelled(b, parts, table), PACKED), 1, least), "words")
+    levels = [words.select("lang", "key", "f")]
     for k in range(2, longest + 1):
         relation = stored(relation.mapInArrow(lambda b, k=k, table=table: _kept(b, k - 1, table), RELATION), f"occurrences-{k}", **SMALL_GROUPS)
         table = context.broadcast(bit_table(relation, k, parts, least))
-        counts = relation.mapInArrow(lambda b, k=k, table=table: _counted(b, k, table), COUNTS).groupBy("lang", "key").agg(F.sum("f").alias("f"))
-        levels.append(stored(counts.where(F.col("f") >= least), f"phrases-{k}"))
+        counts = relation.mapInArrow(lambda b, k=k, table=table: _counted(b, k, parts, table), PACKED)
+        levels.append(stored(frequent(counts, k, least).select("lang", "key", "f"), f"phrases-{k}"))
     return _ranked(levels, words, sizes, top)
 
 
