@@ -159,7 +159,9 @@ def cluster_vectors(
     usable = f"id IS NOT NULL AND size(vector) = {width} AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     rows = rows.where(usable)
     order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
-    first = rows.orderBy(order, "vector").limit(max(sample, k)).collect()
+    # Written down first: a limit that is collected at once sends so many rows of every task to the driver.
+    first = stored(rows.withColumn("hash", order).orderBy("hash", "vector").limit(max(sample, k)), "first-vectors").collect()
+    first.sort(key=lambda r: (r.hash, r.vector))
     if not first:
         return Clusters(rows.select("id", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance")), [])
     drawn = np.floor(scale * np.array([r.vector for r in first]))

@@ -6,7 +6,7 @@ Each job takes ``(spark, data_dir)`` and reads whole tables: ``documents``, ``pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecurve.llm.archives import capture_history, write_archives
@@ -119,8 +119,8 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
     # One row per cluster from here on.
     texts = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids)], "cluster int, components string")
-    whole = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
-    about = inertia.join(texts, "cluster").join(whole).select("*", F.sha2("components", 256).alias("centroid_sha256"))
+    whole = F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))
+    about = inertia.withColumn("inertia", whole).join(texts, "cluster").withColumn("centroid_sha256", F.sha2("components", 256))
     return found.join(F.broadcast(about), "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
