@@ -26,6 +26,8 @@ _U = np.uint64
 #: What a batch holds: its documents, how many tokens each has, the tokens as places in the vocabulary.
 BATCH = "batch long, role int, ids array<long>, lengths array<int>, tokens binary, vocabulary binary"
 TEST, HELD_OUT, TRAIN = 0, 1, 2
+#: Each batch asks every bucket, so their number has an end; from there on buckets grow.
+MOST_BUCKETS = 4096
 
 
 def _batches(batches, size: int):
@@ -104,27 +106,37 @@ def _questions(batches, buckets: int):
     for r in _each_row(batches):
         batch, out = Batch(r["lengths"], r["tokens"], r["vocabulary"]), []
         for pairs, (keys, _, edges, counts) in enumerate(batch.questions(buckets)):
-            # Within a bucket, half the hash is enough to tell pairs apart.
-            keys = keys.astype(np.uint32) if pairs else keys
+            # Within a bucket of a few megabytes of text, half the hash is enough to tell pairs apart.
+            keys = keys.astype(np.uint32) if pairs and buckets < MOST_BUCKETS else keys
             for b, (i, j) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
                 if i < j:
                     out.append((2 * b + pairs, r["batch"], r["role"], keys[i:j].tobytes(), counts[i:j].tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
 
-def _answers(table):
+def packed(counts: np.ndarray) -> bytes:
+    """Counts in 32 bits each, or in 64 where one of them needs more."""
+    return counts.astype(np.int32 if counts.max(initial=0) < 1 << 31 else np.int64).tobytes()
+
+
+def unpacked(counts: bytes, n: int) -> np.ndarray:
+    """The ``n`` counts that were packed."""
+    return np.frombuffer(counts, dtype=np.int64 if len(counts) == 8 * n else np.int32)
+
+
+def _answers(table, buckets: int):
     """Add up one bucket: how often training and held-out documents have each key."""
     import pyarrow as pa
 
     slot = table.column("slot")[0].as_py()
-    keys = [np.frombuffer(k, dtype=np.uint32 if slot % 2 else np.uint64) for k in table.column("keys").to_pylist()]
+    keys = [np.frombuffer(k, dtype=np.uint32 if slot % 2 and buckets < MOST_BUCKETS else np.uint64) for k in table.column("keys").to_pylist()]
     sizes = np.cumsum([0, *map(len, keys)])
     known, which = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([np.frombuffer(c, dtype=np.int32) for c in table.column("counts").to_pylist()])
     role = np.repeat(table.column("role").to_numpy(), np.diff(sizes))
     seen = np.bincount(which, counts * (role != TEST), len(known)).astype(np.int64)
     held = np.bincount(which, counts * (role == HELD_OUT), len(known)).astype(np.int64)
-    cut = lambda values: [values[which[i:j]].astype(np.int32).tobytes() for i, j in zip(sizes[:-1].tolist(), sizes[1:].tolist())]
+    cut = lambda values: [packed(values[which[i:j]]) for i, j in zip(sizes[:-1].tolist(), sizes[1:].tolist())]
     first = np.zeros(len(keys), dtype=np.int64)
     total = lambda x: pa.array(np.concatenate(([int(x)], first[1:])))
     # Only held-out documents take their own counts out.
@@ -146,10 +158,11 @@ def _answers(table):
 def _counted(row: dict, batch: Batch, buckets: int, *names: str):
     """A batch's counts of words and of pairs, in all training documents (``seen``) or in held-out ones (``held``)."""
     answers = sorted(row["answers"], key=lambda a: a["slot"])
-    for pairs, (keys, order, _, _) in enumerate(batch.questions(buckets)):
+    for pairs, (keys, order, edges, _) in enumerate(batch.questions(buckets)):
+        asked = np.diff(edges).tolist()
         for name in names:
             values = np.empty(len(keys), dtype=np.int64)
-            values[order] = np.frombuffer(b"".join(a[name] for a in answers if a["slot"] % 2 == pairs), dtype=np.int32)
+            values[order] = np.concatenate([unpacked(a[name], asked[a["slot"] // 2]) for a in answers if a["slot"] % 2 == pairs])
             yield values
 
 
@@ -178,7 +191,8 @@ def mixture_weights(cells: list[tuple], levels: int = 64, rounds: int = 100) ->
     """Weights of the three estimates for each class of contexts, by expectation maximisation.
 
     ``cells`` are (class, two estimates on the grid, tokens). Classes start from the
-    weights of all together, and these count as a few tokens of each.
+    weights of all together, and these count as a few tokens of each. Class 0 has the
+    contexts never seen, after which the first estimate is 0: it gets no weight there.
     """
     level, after, alone, n = np.array(cells or [(0, 0, 0, 1)], dtype=np.int64).T
     p = np.stack((2 ** (after / 8) - 1, 2 ** (alone / 8) - 1, np.ones(len(n))), axis=1)
@@ -191,6 +205,7 @@ def mixture_weights(cells: list[tuple], levels: int = 64, rounds: int = 100) ->
         part = p * weights[level]
         part *= (n / part.sum(axis=1))[:, None]
         sums = np.stack([np.bincount(level, part[:, k], levels) for k in range(3)], axis=1) + 10 * overall + 1e-3
+        sums[0, 0] = 0
         weights = sums / sums.sum(axis=1, keepdims=True)
     return weights
 
@@ -244,11 +259,11 @@ def model_scores(
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = rows.select("id", "text", role.alias("role"))
     batches = stored(rows.mapInArrow(lambda b: _batches(b, batch_bytes), BATCH), "batches")
-    buckets = min(max(batches.count() // 3, 8), 4096)
+    buckets = min(max(batches.count() // 3, 8), MOST_BUCKETS)
     questions = batches.mapInArrow(lambda b: _questions(b, buckets), "slot long, batch long, role int, keys binary, counts binary")
     answers = stored(
         questions.groupBy("slot").applyInArrow(
-            _answers, "slot long, batch long, role int, seen binary, held binary, distinct long, tokens long, held_tokens long"
+            lambda table: _answers(table, buckets), "slot long, batch long, role int, seen binary, held binary, distinct long, tokens long, held_tokens long"
         ),
         "answers",
     )

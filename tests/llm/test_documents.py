@@ -8,9 +8,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from casecurve.llm.language_model import model_scores
+from casecurve.llm.language_model import Batch, mixture_weights, model_scores, packed, shares, unpacked
 from casecurve.llm.line_duplicates import duplicate_lines, without_duplicate_lines
 from casecurve.llm.mixing import Mix, source_targets, split_quotas
 from casecurve.llm.near_duplicates import near_duplicates
@@ -171,6 +172,25 @@ def test_base_scores_match_counts(texts):
     assert all(r.score < 0 and r.train_tokens == total and r.held_out == (r.id == 5) for r in found)
 
 
+def test_counts_beyond_32_bits_stay_whole():
+    for counts in ([3, 2**31 - 1], [3, 2**31], []):
+        assert unpacked(packed(np.array(counts, dtype=np.int64)), len(counts)).tolist() == counts
+
+
+def test_probabilities_of_the_next_word_sum_to_one():
+    # The vocabulary is a, b, an unknown word and the end; training was "a b", "a a" and "b".
+    counts, after = np.array([3, 2, 0, 3]), {(3, 0): 2, (3, 1): 1, (0, 1): 1, (0, 0): 1, (0, 3): 1, (1, 3): 2}
+    weights = mixture_weights([(2, 8, 4, 5), (0, 0, 9, 3), (1, 3, 3, 2)])
+    for before in range(4):
+        total = 0.0
+        for word in range(4):
+            batch = Batch([2], np.array([before, word], dtype=np.int32).tobytes(), np.arange(4, dtype=np.uint64).tobytes())
+            pairs = np.array([after.get(divmod(p, 4), 0) for p in batch.pairs.tolist()])
+            level, *estimates = shares(batch, counts, pairs, total=8, distinct=3)
+            total += sum(w * (e if np.isscalar(e) else e[1]) for w, e in zip(weights[level[1]], estimates))
+        assert math.isclose(total, 1)
+
+
 def test_toxic_words_are_learned(spark, texts):
     draw = random.Random(4)
     # The insults are made up for this test.
