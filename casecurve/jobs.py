@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from casecurve.plans import (
     batch,
+    courses,
     forecast,
     growth,
     observations,
@@ -71,6 +72,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "country_totals_as_known": situation.country_totals_as_known,
     "state_case_forecast": forecast.state_case_forecast,
     "series_repair": quality.series_repair,
+    "state_turning_points": courses.state_turning_points,
+    "treatment_outcome_trend": courses.treatment_outcome_trend,
+    "unified_region_days": courses.unified_region_days,
     "county_growth_quantiles": stats.county_growth_quantiles,
     "state_trend_fit": stats.state_trend_fit,
     "growth_profile_clusters": stats.growth_profile_clusters,
