@@ -42,11 +42,13 @@ def _batches(batches, size: int):
         ids, texts = waiting[role]
         waiting[role] = ([], [])
         number += 1
-        words = hasher.words(texts)
-        vocabulary, places = np.unique(words.hashes, return_inverse=True)
-        places = np.insert(places, np.cumsum(words.counts), len(vocabulary)).astype(np.int32)
+        # Hashing takes many times a text's size, so it gets a part of the batch at a time.
+        parts = [hasher.words(texts[part])[:2] for part in in_chunks(texts)]
+        hashes, counts = (np.concatenate(p) for p in zip(*parts))
+        vocabulary, places = np.unique(hashes, return_inverse=True)
+        places = np.insert(places, np.cumsum(counts), len(vocabulary)).astype(np.int32)
         vocabulary = np.append(vocabulary, _U(END))
-        columns = [[number], [role], [ids], [(words.counts + 1).tolist()], [places.tobytes()], [vocabulary.tobytes()]]
+        columns = [[number], [role], [ids], [(counts + 1).tolist()], [places.tobytes()], [vocabulary.tobytes()]]
         kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
         names = ["batch", "role", "ids", "lengths", "tokens", "vocabulary"]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
