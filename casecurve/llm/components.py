@@ -57,7 +57,9 @@ def links_in_lists(
     are held to cost less than another repetition.
     """
     shared = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
-    postings = stored(postings.join(shared.select("token"), "token", "left_semi"), "lists")
+    # Written down, the shared tokens have a known size: if they are few, the postings need no shuffle.
+    shared = stored(shared.select("token"), "shared")
+    postings = stored(postings.join(shared, "token", "left_semi"), "lists")
     apart, links, order, rows_left = postings.withColumn("component", F.col("node")), None, "node", None
     while True:
         middle = apart.groupBy("token").agg(F.expr(f"min_by(struct(node, info, component), {order})").alias("m"))

@@ -1,9 +1,11 @@
 """Near copies of lines across documents, by SQL functions alone.
 
 Lines are compared without case and punctuation. Equal lines share a hash, however short
-they are. Others are compared if they agree in a band of minima: of all hashes of a line's
-words, each hash function keeps the smallest, and two lines have it in common as often as
-they share words. An edit distance over the whole lines decides on each link.
+they are. Others are compared if they share a run of four words among the few that stand
+for each line: the runs with the smallest hashes, so that like lines choose alike. Short
+lines are listed under all their runs, and under those that leave out a word, since one
+changed word would break most of them. An edit distance over the whole lines decides on
+each link.
 """
 
 from __future__ import annotations
@@ -14,10 +16,10 @@ from pyspark.sql import functions as F
 from casecurve.llm.components import connected_groups, links_in_lists
 from casecurve.llm.storage import stored
 
-#: Lines that share two thirds of their words agree in one of 12 bands of 3 minima in 98 of 100 cases.
-BANDS, IN_BAND = 12, 3
-#: Of unlike lines that agree in a band, most differ in more of the minima's last bits.
-MOST_BITS = 12
+#: Lines with a fifth of their words replaced share one of their 12 runs in 97 of 100 cases.
+RUNS = 12
+#: Lines of up to so many words are listed under all their runs.
+SHORT = 12
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
@@ -31,18 +33,24 @@ def document_lines(documents: DataFrame, id_column: str, text_column: str) -> Da
 def _words(line: str):
     """A line's words; scripts without spaces give pairs of characters."""
     # Between two such characters, the second is put in once more with a space.
-    return F.split(F.regexp_replace(line, f"(?<={UNSPACED})(?=({UNSPACED}))", "$1 "), " ")
+    paired = F.regexp_replace(line, f"(?<={UNSPACED})(?=({UNSPACED}))", "$1 ")
+    return F.split(F.when(F.octet_length(line) < 2 * F.char_length(line), F.col(line)).otherwise(paired), " ")
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Per distinct line its length ``n``, the ``tokens`` of its bands and ``bits``, the last bits of all minima."""
-    words = lines.select("node", F.char_length("plain").alias("n"), F.explode(_words("plain")).alias("word"))
-    words = words.select("node", "n", F.xxhash64("word").alias("word"))
-    minima = [F.min(F.xxhash64("word", F.lit(k))).alias(f"m{k}") for k in range(BANDS * IN_BAND)]
-    found = words.groupBy("node").agg(F.min("n").alias("n"), *minima)
-    tokens = [F.xxhash64(F.lit(i), *(f"m{IN_BAND * i + j}" for j in range(IN_BAND))) for i in range(BANDS)]
-    bits = " | ".join(f"shiftleft(m{k} & 1, {k})" for k in range(BANDS * IN_BAND))
-    return found.select("node", "n", F.array(*tokens).alias("tokens"), F.expr(bits).alias("bits"))
+    """Per distinct line its length ``n`` and the ``tokens`` of the runs of words that stand for it."""
+    hashes = lines.select("node", F.char_length("plain").alias("n"), _words("plain").alias("words"))
+    hashes = hashes.select("node", "n", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+
+    def runs(*places: int):
+        """Runs of the words at these places from each start; a line too short for one is a run itself."""
+        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - places[-1] - 1, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get("words", i + k) for k in places)))
+
+    gaps = [runs(*(k for k in range(5) if k != left_out)) for left_out in (1, 2, 3)]
+    few = F.slice(F.sort_array(F.array_distinct(runs(0, 1, 2, 3))), 1, RUNS)
+    tokens = F.when(F.size("words") <= SHORT, F.array_distinct(F.concat(runs(0, 1, 2, 3), *gaps))).otherwise(few)
+    return hashes.select("node", "n", tokens.alias("tokens")).groupBy("node").agg(F.min("n").alias("n"), F.any_value("tokens").alias("tokens"))
 
 
 def duplicate_lines(
@@ -61,10 +69,8 @@ def duplicate_lines(
     lines = document_lines(documents, id_column, text_column).where("id IS NOT NULL AND plain <> ''")
     lines = stored(lines.withColumn("node", F.xxhash64("plain")), "plain-lines")
     signatures = stored(_signatures(lines.where(F.char_length("plain") >= least_characters)), "signatures")
-    postings = signatures.select(F.explode("tokens").alias("token"), "node", F.struct("bits", "n").alias("info"))
-    alike = lambda a, b: (
-        f"bit_count({a}.bits ^ {b}.bits) <= {MOST_BITS} AND 100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
-    )
+    postings = signatures.select(F.explode("tokens").alias("token"), "node", F.struct("n").alias("info"))
+    alike = lambda a, b: f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
@@ -73,7 +79,7 @@ def duplicate_lines(
         texts = stored(texts, "lines")
         for c in "ab":
             pairs = pairs.join(texts.select(F.col("node").alias(c), F.col("plain").alias(f"plain_{c}")), c)
-        # Lines that share few words agree in a band by chance; they aren't worth an edit distance.
+        # Lines that share few words have a run in common by chance; they aren't worth an edit distance.
         a, b = _words("plain_a"), _words("plain_b")
         most_words = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
         pairs = pairs.where(3 * F.size(F.array_intersect(a, b)) >= most_words)
@@ -82,7 +88,7 @@ def duplicate_lines(
         within = [f"levenshtein(plain_a, plain_b, CAST({most} DIV {part} AS INT)) >= 0" for part in (10, 3, 1)]
         return pairs.where(" OR ".join(within)).select("a", "b")
 
-    groups = connected_groups(links_in_lists(postings, alike, confirmed, comparisons=500))
+    groups = connected_groups(links_in_lists(postings, alike, confirmed))
     placed = lines.select("id", "line", "node").join(groups, "node", "left")
     placed = stored(placed.select("id", "line", F.coalesce("component", "node").alias("group_id")), "placed-lines")
     first = placed.groupBy("group_id").agg(F.min("id").alias("first_id"))
