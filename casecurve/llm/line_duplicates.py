@@ -10,7 +10,7 @@ each link.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casecurve.llm.components import connected_groups, links_in_lists
@@ -69,7 +69,10 @@ def duplicate_lines(
     lines = document_lines(documents, id_column, text_column).where("id IS NOT NULL AND plain <> ''")
     lines = stored(lines.withColumn("node", F.xxhash64("plain")), "plain-lines")
     signatures = stored(_signatures(lines.where(F.char_length("plain") >= least_characters)), "signatures")
-    postings = signatures.select(F.explode("tokens").alias("token"), "node", F.struct("n").alias("info"))
+    postings = signatures.select(F.explode("tokens").alias("token"), "node", "n")
+    # Most runs occur in one line only. Counting beside the rows finds them in a single shuffle.
+    postings = postings.withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1")
+    postings = stored(postings.select("token", "node", F.struct("n").alias("info")), "shared-runs")
     alike = lambda a, b: f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
 
     def confirmed(pairs: DataFrame) -> DataFrame:

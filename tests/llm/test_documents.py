@@ -234,6 +234,40 @@ def test_changed_lines_of_few_words_are_found(spark):
     assert sum(r.id < 200 for r in found) >= 97 and sum(r.id >= 200 for r in found) >= 97
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        left = [i]
+        for j, y in enumerate(b, 1):
+            left.append(min(row[j] + 1, left[-1] + 1, row[j - 1] + (x != y)))
+        row = left
+    return row[-1]
+
+
+def test_lines_of_all_lengths_are_found_as_by_brute_force(spark):
+    draw = random.Random(1)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randrange(2, 10)))
+    rows, kinds = [], {}
+    for n, kind in [(n, kind) for n in (5, 10, 20, 40, 60) for kind in ("words", "typos") for _ in range(40)]:
+        words = [word() for _ in range(n)]
+        line = " ".join(words)
+        if kind == "words":
+            for i in draw.sample(range(n), n // 5):
+                words[i] = word()
+            changed = " ".join(words)
+        else:
+            changed = "".join(draw.choice("abcdefgh") if c != " " and draw.random() < 0.05 else c for c in line)
+        if line != changed and 100 * edit_distance(line, changed) <= 20 * max(len(line), len(changed)):
+            kinds[len(rows) + 1] = (n, kind)
+            rows += [(len(rows), line), (len(rows) + 1, changed)]
+    found = {r.id for r in duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("NOT kept").collect()}
+    linked, seen = Counter(kinds[i] for i in found), Counter(kinds.values())
+    share = {kind: linked[kind] / seen[kind] for kind in seen}
+    assert all(share[n, "words"] >= 0.9 for n in (5, 10, 20, 40, 60)), share
+    # Typing errors leave lines of a few words without any run of four, so only longer ones are held to this.
+    assert all(share[n, "typos"] >= 0.85 for n in (20, 40, 60)), share
+
+
 def test_short_lines_and_unspaced_text_are_compared(spark):
     # Made-up pages with a menu; the third repeats the second, blank lines and rules included.
     chinese = "今天天气很好我们一起去公园散步然后在湖边的小店里喝茶聊天直到太阳下山才回家"
