@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -91,16 +93,18 @@ def state_turning_points(
     return daily_arrays(rows, "state", "totals").mapInPandas(cut, schema)
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def highest_until(cells: pd.Series) -> pd.Series:
-    """The largest number up to each place of an array, 0 before the first."""
+@F.arrow_udf(ArrayType(LongType()))
+def highest_until(cells: pa.Array) -> pa.Array:
+    """The largest number up to each place of an array, 0 before the first. All arrays have the same length."""
     none = np.iinfo(np.int64).min
-
-    def one(values) -> np.ndarray:
-        highest = np.maximum.accumulate(np.array([none if v is None or v != v else int(v) for v in values], dtype=np.int64))
-        return np.where(highest == none, 0, highest)
-
-    return cells.map(one)
+    values = cells.flatten()
+    if pa.types.is_floating(values.type):
+        values = pc.if_else(pc.is_nan(values), None, values).cast(pa.int64(), safe=False)
+    values = pc.fill_null(values.cast(pa.int64()), none).to_numpy().reshape(len(cells), -1)
+    highest = np.maximum.accumulate(values, axis=1)
+    highest[highest == none] = 0
+    ends = np.arange(len(cells) + 1, dtype=np.int32) * highest.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(highest.ravel()))
 
 
 def best_delay(cases: np.ndarray, deaths: np.ndarray, most: int) -> int:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import re
+import tracemalloc
 from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casecurve.plans import courses
@@ -85,3 +87,15 @@ def test_outcomes_match_brute_force(spark, request, folder):
     found = courses.treatment_outcome_trend(spark, data_dir).collect()
     assert {(r.country, r.quarter): [r.delay_days, r.cases, r.deaths] for r in found} == want
     assert all(np.isclose(r.deaths_pct, r.deaths / r.cases * 100 if r.cases else 0) for r in found)
+
+
+def test_highest_totals_take_little_more_memory_than_their_cells():
+    rows = [[None, 3, 2, 2**60 + 1, None, 7], [-4, None, -5, -3, 0, 1]]
+    assert courses.highest_until.func(pa.array(rows)).to_pylist() == [[0, 3, 3, *[2**60 + 1] * 3], [-4, -4, -4, -3, 0, 1]]
+    assert courses.highest_until.func(pa.array([[float("nan"), 2.5, 1.0]])).to_pylist() == [[0, 2, 2]]
+    cells = pa.array([list(range(500))] * 2000)
+    tracemalloc.start()
+    courses.highest_until.func(cells)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * cells.nbytes
