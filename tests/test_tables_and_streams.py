@@ -142,3 +142,11 @@ def test_compaction_keeps_content_and_bounds_reads(spark, sf0001, scratch):
     observations.upsert_current_reports(raw, table)
     assert len(tables.live_batches(spark, table)) == 1
     same_rows(before, rows(observations.current_reports(spark, sf0001)))
+
+
+def test_changes_move_each_row_once(spark):
+    new = spark.createDataFrame([(None, 1, "a"), (None, 3, "b"), (1, 2, "c"), (1, 2, "c"), (2, 5, "d")], "key int, version int, name string")
+    old = spark.createDataFrame([(None, 2, "x"), (None, 1, "y"), (1, 2, "c"), (3, 9, "z")], "key int, version int, name string")
+    found = tables.changes(new, old, ["key"], ["version"])
+    assert sorted(map(tuple, found.collect()), key=str) == [(2, 5, "d"), (None, 3, "b")]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
