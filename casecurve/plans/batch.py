@@ -19,7 +19,7 @@ from casecurve.plans.outcomes import outcome_ratios
 from casecurve.plans.rankings import most_confirmed, most_deaths
 from casecurve.schema import COUNTRY
 from casecurve.session import output_path
-from casecurve.sources.series import DATASET_TABLES, REPORTS_DATASET, load_dataset
+from casecurve.sources.series import DATASET_TABLES, REPORTS_DATASET, dataset_path, load_dataset
 
 MENU = (
     ("most_confirmed", most_confirmed),
@@ -69,6 +69,13 @@ def catalog_cells(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> D
 
 def csv_catalog_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the seven raw CSV files of ``data_dir``, run and write the menu's reports on them,
-    and return what was loaded per dataset, country and day (see ``catalog_cells``)."""
-    report_batch(spark, data_dir, out_dir, fmt="csv")
-    return catalog_cells(spark, data_dir, "csv")
+    and return what was loaded per dataset, country and day (see ``catalog_cells``).
+
+    Each file is parsed once, into a table beside the reports that all of them read.
+    """
+    base = out_dir or output_path(spark, "report_batch", data_dir)
+    loaded = f"{base.rstrip('/')}/loaded={uuid.uuid4().hex[:12]}"
+    for name in (*DATASET_TABLES, REPORTS_DATASET):
+        load_dataset(spark, data_dir, name, "csv").write.parquet(dataset_path(loaded, name))
+    report_batch(spark, loaded, base)
+    return catalog_cells(spark, loaded)
