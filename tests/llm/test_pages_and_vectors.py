@@ -38,6 +38,12 @@ def test_highest_products_match_brute_force(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_highest_products_send_no_copies_of_queries_through_the_driver(spark):
+    found = highest_products(spark.createDataFrame(_vectors(), "vec_id long, embedding array<double>"), "id % 50 = 0")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
 def test_linked_vectors_match_brute_force(spark):
     rows = _vectors()
     found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), shard_size=100).collect()
