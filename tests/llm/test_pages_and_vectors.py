@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from casecurve.llm import embedding_duplicates
 from casecurve.llm.archives import LoserTree, capture_history, write_archives
 from casecurve.llm.embedding_duplicates import linked_vectors
 from casecurve.llm.storage import new_folder
@@ -44,6 +45,18 @@ def test_highest_products_send_no_copies_of_queries_through_the_driver(spark):
     assert "CartesianProduct" in plan and "Broadcast" not in plan
 
 
+def test_searches_in_a_shard_take_some_vectors_at_a_time(monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(300, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lists = embedding_duplicates.pruned_neighbours(vectors, np.random.default_rng(1))
+    pairs = lambda parts: sorted((int(a), int(b)) for part in parts for a, b in part.T)
+    whole = list(embedding_duplicates.within_range(vectors, lists, 0.9))
+    monkeypatch.setattr(embedding_duplicates, "AT_ONCE", 3000)
+    parts = list(embedding_duplicates.within_range(vectors, lists, 0.9))
+    assert len(whole) == 1 and pairs(parts) == pairs(whole)
+    assert len(parts) > 20 and max(len(set(part[0])) for part in parts) <= 11
+
+
 def test_linked_vectors_match_brute_force(spark):
     rows = _vectors()
     found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), shard_size=100).collect()
