@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
 from casecurve.llm.personal_data import personal_data
 from casecurve.llm.toxicity import toxicity
+from casecurve.session import shared_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -268,6 +270,25 @@ def test_lines_of_all_lengths_are_found_as_by_brute_force(spark):
     assert all(share[n, "typos"] >= 0.85 for n in (20, 40, 60)), share
 
 
+def test_lines_alike_no_others_are_not_written_down(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9))
+    rows = [(i, " ".join(word() for _ in range(300))) for i in range(400)]
+    folder = Path(shared_root(spark).removeprefix("file:")) / "llm"
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    assert duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").count() == 400
+    assert size() - before < sum(len(text) for _, text in rows) / 3
+
+
+def test_few_changed_words_are_linked_by_characters(spark):
+    # Nine of ten words stay, but the changed one holds more or less than a fifth of the characters.
+    line = "one two six ten red hot big old dry {}"
+    rows = [(1, line.format("x" * 7)), (2, line.format("y" * 7)), (3, line.format("x" * 20).upper()), (4, line.format("y" * 20))]
+    found = duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.kept for r in found} == {1: True, 2: False, 3: True, 4: True}
+
+
 def test_short_lines_and_unspaced_text_are_compared(spark):
     # Made-up pages with a menu; the third repeats the second, blank lines and rules included.
     chinese = "今天天气很好我们一起去公园散步然后在湖边的小店里喝茶聊天直到太阳下山才回家"
