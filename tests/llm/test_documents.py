@@ -18,6 +18,7 @@ from casecurve.llm.mixing import Mix, source_targets, split_quotas
 from casecurve.llm.near_duplicates import near_duplicates
 from casecurve.llm.packing import packed_sequences
 from casecurve.llm.personal_data import personal_data
+from casecurve.llm.storage import stored
 from casecurve.llm.toxicity import toxicity
 from casecurve.session import shared_root
 
@@ -174,6 +175,11 @@ def test_base_scores_match_counts(texts):
     assert all(r.score < 0 and r.train_tokens == total and r.held_out == (r.id == 5) for r in found)
 
 
+def test_intermediate_tables_are_read_without_buffers_outside_the_heap(spark):
+    # Snappy's buffers lie outside the heap and grow with the largest values, here whole batches of documents.
+    assert all(f.endswith(".zstd.parquet") for f in stored(spark.range(9), "numbers").inputFiles())
+
+
 def test_counts_beyond_32_bits_stay_whole():
     for counts in ([3, 2**31 - 1], [3, 2**31], []):
         assert unpacked(packed(np.array(counts, dtype=np.int64)), len(counts)).tolist() == counts
