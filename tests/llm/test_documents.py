@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from casecurve.llm.language_model import Batch, mixture_weights, model_scores, p
 from casecurve.llm.line_duplicates import duplicate_lines, without_duplicate_lines
 from casecurve.llm.mixing import Mix, source_targets, split_quotas
 from casecurve.llm.near_duplicates import near_duplicates
-from casecurve.llm.packing import packed_sequences
+from casecurve.llm.packing import WordEncoder, packed_sequences
 from casecurve.llm.personal_data import personal_data
 from casecurve.llm.storage import stored
 from casecurve.llm.toxicity import toxicity
@@ -165,6 +166,20 @@ def test_words_count_for_all_numbers_near_them(spark):
     assert spans == {1: numbers, 2: numbers[:1], 3: numbers[:2], 4: numbers[:1], 5: []}
 
 
+def test_known_words_take_little_memory():
+    encoder = WordEncoder((Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8"), most=200_000)
+    texts = [" ".join(f"{i:05}q{i % 7}," for i in range(k, k + 5000)).encode() for k in range(0, 100_000, 5000)]
+    first = encoder.ids(texts[:1], 1)
+    tracemalloc.start()
+    try:
+        for text in texts:
+            encoder.ids([text], 1)
+        assert tracemalloc.get_traced_memory()[0] < 100 * 100_000
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.known) == 100_000 and encoder.ids(texts[:1], 1) == first
+
+
 def test_base_scores_match_counts(texts):
     found = model_scores(texts, "id = 5", "id = 3").collect()
     rows = [(r.doc_id, [*WORD.findall((r.text or "").lower()), None]) for r in texts.collect()]
