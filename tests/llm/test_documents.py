@@ -16,7 +16,7 @@ import pytest
 from casecurve.llm.language_model import Batch, mixture_weights, model_scores, packed, shares, unpacked
 from casecurve.llm.line_duplicates import duplicate_lines, without_duplicate_lines
 from casecurve.llm.mixing import Mix, source_targets, split_quotas
-from casecurve.llm.near_duplicates import near_duplicates
+from casecurve.llm.near_duplicates import near_duplicates, similar_candidates
 from casecurve.llm.packing import WordEncoder, packed_sequences
 from casecurve.llm.personal_data import personal_data
 from casecurve.llm.storage import stored
@@ -51,6 +51,19 @@ def test_near_copies_match_brute_force(spark):
     }
 
 
+def test_a_common_passage_leaves_few_pairs_to_compare(spark):
+    draw = random.Random(5)
+    passage, sets = range(70), []
+    for i in range(300):
+        sets.append({*passage, *(draw.randrange(100, 1 << 60) for _ in range(draw.randrange(20, 60)))})
+        if i % 10 == 0:
+            sets.append({*draw.sample(sorted(sets[-1]), len(sets[-1]) - 8), i + 1000})
+    similar = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 100 * len(a & b) >= 80 * len(a | b)}
+    rows = [(i, i, bytearray(np.array(sorted(s), dtype=np.uint64).tobytes())) for i, s in enumerate(sets)]
+    found = {tuple(r) for r in similar_candidates(spark.createDataFrame(rows, "node long, component long, shingles binary"), 80).collect()}
+    assert len(similar) >= 30 and similar <= found and len(found) < len(sets)
+
+
 def test_near_copies_of_odd_rows(texts):
     found = {r.id: r for r in near_duplicates(texts).collect()}
     assert {i: r.component_id for i, r in found.items()} == {5: 3, 3: 3, 9: 3, 1: 1, 10: 1, 2: 2, 4: 4, 7: 7, 8: 8, None: None}
