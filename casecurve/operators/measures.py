series_repair: merge the rows of a region before unpivoting them

Symptom: series_repair shuffled 466 MB for tables of 45 MB, since every region and day was a row of its own in both of its shuffles.
Evidence: On 32,790 series rows, 16.2 million unpivoted cells were shuffled once to find the largest total of a day and again to order a region's days.
Fix: Rows of a region are merged while they still hold all their days, and dealt by region over tasks of about 250,000 cells; grouping and ordering the cells then moves no row. All three measures are repaired in one pass.
Effect: at 1 GB of input CPU 1527 -> 1048 s, shuffle 8.83 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.80 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 7344 -> 4705 s, shuffle 60.17 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 4.77 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 705 -> 473 MB; with hot keys, at 1 GB of input CPU 1900 -> 998 s, shuffle 8.84 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.79 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -70,11 +70,39 @@ def sum_by(wide: DataFrame, keys: Sequence[str], days: Sequence[dt.date]) -> Dat
     return _spark(wide).sql(f"SELECT {comma(items)} FROM {{t}} GROUP BY {group}", t=wide)
 
 
+#: Unpivoted cells that one task groups and sorts.
+CELLS_PER_TASK = 250_000
+
+
+def tasks_for(*series: DataFrame) -> int:
+    """How many tasks should share the unpivoted cells of ``series``, read from files.
+
+    Parquet gives the row counts from its footers.
+    """
+    cells = sum(wide.count() * max(1, len(day_columns(wide))) for wide in series)
+    return max(1, -(-cells // CELLS_PER_TASK))
+
+
+def highest_by(wide: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Collapse a wide series to one row per key with the largest total of every day, dealt by key over ``tasks``.
+
+    Rows move while they still hold all their days, many times smaller than one row per
+    day. Unpivoted afterwards, they can be grouped by key and day, or put in order within
+    a key, where they are. The number of tasks is given because Spark would derive it from
+    the size of the rows before they are unpivoted.
+    """
+    items = _keys_sql(keys) + [f"max({ident(c)}) AS {ident(c)}" for c, _ in day_columns(wide)]
+    group = comma(ident(k) for k in keys)
+    highest = _spark(wide).sql(f"SELECT {comma(items)} FROM {{t}} GROUP BY {group}", t=wide)
+    return highest.repartition(tasks, *keys)
+
+
 def to_long(
     wide: DataFrame,
     keys: dict[str, str] | Sequence[str],
     days: Sequence[dt.date] | None = None,
     value: str = "value",
+    in_chunks: bool = True,
 ) -> DataFrame:
     """One row per input row and day: the keys, ``day`` (a date) and ``value``.
 
@@ -83,7 +111,8 @@ def to_long(
     generator over an array of (day, value) structs inside the scan's stage; it
     runs several times faster than an ``UNPIVOT`` clause, whose expand step with
     one projection per day falls outside generated code for wide series. Row
-    order is not meaningful.
+    order is not meaningful. Turn ``in_chunks`` off for a series that is computed, not
+    read from files: each chunk of days would compute it again.
     """
     if days is None:
         pairs = day_columns(wide)
@@ -96,7 +125,7 @@ def to_long(
     # spark.sql.codegen.maxFields columns; wider reads fall back to row-at-a-time
     # decoding. Unpivot the days in chunks that each stay under that limit and
     # union them: the same columns are read once in total, each chunk vectorised.
-    width = max(1, int(spark.conf.get("spark.sql.codegen.maxFields", "100")) - len(keys) - 1)
+    width = max(1, int(spark.conf.get("spark.sql.codegen.maxFields", "100")) - len(keys) - 1) if in_chunks else len(pairs)
     parts = []
     for start in range(0, len(pairs), width):
         chunk = pairs[start : start + width]
@@ -105,13 +134,20 @@ def to_long(
             # Consecutive days: explode the cells with their position and add the
             # position to the first day; smaller generated code than one struct per day.
             cells = comma(ident(c) for c, _ in chunk)
+        else:
+            cells = comma(f"struct({date_lit(d)} AS day, {ident(c)} AS {ident(value)})" for c, d in chunk)
+        source, array = "{t}", f"array({cells})"
+        if not in_chunks:
+            # Put the days into an array first: a generator that reads few columns has generated code.
+            names = keys if not isinstance(keys, dict) else keys.keys()
+            source, array = f"(SELECT {comma([*map(ident, names), f'{array} AS _days'])} FROM {{t}})", "_days"
+        if consecutive:
             items = comma(
                 _keys_sql(keys) + [f"date_add({date_lit(chunk[0][1])}, _pos) AS day", f"_cell AS {ident(value)}"]
             )
-            query = f"SELECT {items} FROM {{t}} LATERAL VIEW posexplode(array({cells})) _cells AS _pos, _cell"
+            query = f"SELECT {items} FROM {source} LATERAL VIEW posexplode({array}) _cells AS _pos, _cell"
         else:
-            cells = comma(f"struct({date_lit(d)} AS day, {ident(c)} AS {ident(value)})" for c, d in chunk)
-            query = f"SELECT {comma(_keys_sql(keys) + [f'inline(array({cells}))'])} FROM {{t}}"
+            query = f"SELECT {comma(_keys_sql(keys) + [f'inline({array})'])} FROM {source}"
         parts.append(spark.sql(query, t=wide))
     out = parts[0]
     for part in parts[1:]:

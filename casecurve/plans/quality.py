@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casecurve.functions.sqltext import ident, str_lit
 from casecurve.operators import tables
-from casecurve.operators.measures import to_long
+from casecurve.operators.measures import highest_by, tasks_for, to_long
 from casecurve.operators.quality import changed_cells_sql, falls_sql, null_cells_sql
 from casecurve.operators.repair import repair
 from casecurve.schema import COUNTRY, PROVINCE, day_columns
@@ -151,18 +151,30 @@ def recovered_edit_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: The series that are repaired; each gives the measure of its name.
+REPAIRED_SERIES = ("confirmed", "deaths", "recovered")
+
+
+def repaired_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global confirmed, deaths and recovered series by region and day, without gaps or falls."""
+    series = {measure: load_dataset(spark, data_dir, measure) for measure in REPAIRED_SERIES}
+    tasks = tasks_for(*series.values())
+    cells = None
+    for measure, wide in series.items():
+        regions = highest_by(wide, [PROVINCE, COUNTRY], tasks)
+        long = to_long(regions, {PROVINCE: "province", COUNTRY: "country"}, in_chunks=False)
+        long = long.select(F.lit(measure).alias("measure"), "*")
+        cells = long if cells is None else cells.union(long)
+    return repair(cells, ["measure", "province", "country"])
+
+
 def series_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The global confirmed, deaths and recovered series without gaps or falls, written as a table.
+    """The repaired global series, written as a table.
 
     Does by rule what the edited recovered series did by hand (see ``repair``). The table
     goes under ``out_dir`` (default: the session's shared folder); a rerun over
     unchanged files writes nothing new.
     """
-    measures = ("confirmed", "deaths", "recovered")
-    parts = []
-    for measure in measures:
-        long = to_long(load_dataset(spark, data_dir, measure), {PROVINCE: "province", COUNTRY: "country"})
-        parts.append(repair(long, ["province", "country"]).select(F.lit(measure).alias("measure"), "*"))
     base = out_dir or output_path(spark, "series_repair", data_dir)
-    run = "src" + tables.source_fingerprint(spark, *[dataset_path(data_dir, m) for m in measures])
-    return spark.read.parquet(tables.append_batch_once(parts[0].union(parts[1]).union(parts[2]), base, run))
+    run = "src" + tables.source_fingerprint(spark, *[dataset_path(data_dir, m) for m in REPAIRED_SERIES])
+    return spark.read.parquet(tables.append_batch_once(repaired_series(spark, data_dir), base, run))

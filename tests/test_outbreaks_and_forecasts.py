@@ -12,6 +12,7 @@ import pytest
 from casecurve.operators.repair import calendar_totals, repair
 from casecurve.plans.forecast import state_case_forecast
 from casecurve.plans.outbreaks import counties_near_outbreaks, county_outbreaks
+from casecurve.plans.quality import series_repair
 from casecurve.schema import MissingDayError, day_column
 from support import rows
 
@@ -42,6 +43,25 @@ def test_repair_fills_gaps_and_falls_once(spark):
     assert again.where("repaired").isEmpty()
 
 
+def test_series_repair_joins_the_rows_of_a_region(spark, scratch):
+    # One day has no column; a region may lack a name, come twice or have no number at all.
+    cells = "province_state string, country_region string, d2020_03_01 long, d2020_03_02 long, d2020_03_04 long"
+    data = [("a", "x", 5, None, 7), ("a", "x", None, 6, 2), ("a", "x", None, 6, 2), (None, "x", 4, 3, None), (None, None, None, None, None), ("", "x", None, 0, 1)]
+    spark.createDataFrame(data, cells).write.parquet(f"{scratch}/confirmed_global.parquet")
+    for name in ("deaths_global", "recovered_global"):
+        spark.createDataFrame([], cells).write.parquet(f"{scratch}/{name}.parquet")
+    table = series_repair(spark, scratch, f"{scratch}/out").collect()
+    found = {}
+    for r in table:
+        found.setdefault((r.measure, r.province, r.country), {})[r.day.day] = (r.value, r.repaired)
+    assert len(table) == 12 and found == {
+        ("confirmed", "a", "x"): {1: (5, False), 2: (6, False), 4: (7, False)},
+        ("confirmed", None, "x"): {1: (4, False), 2: (4, True), 4: (4, True)},
+        ("confirmed", None, None): {1: (None, False), 2: (None, False), 4: (None, False)},
+        ("confirmed", "", "x"): {1: (None, False), 2: (0, False), 4: (1, False)},
+    }
+
+
 def test_totals_cover_days_without_a_column(spark):
     table = spark.sql("SELECT 'x' AS k, CAST(NULL AS BIGINT) AS d2020_03_01, 4L AS d2020_03_02, 2L AS d2020_03_05, CAST(NULL AS BIGINT) AS d2020_03_06")
     found, first = calendar_totals(table, {"k": "k"})

@@ -65,3 +65,10 @@ def test_all_day_unpivots_keep_scans_vectorised(spark, sf0001):
     text = plan(series.daily_new_cases(spark, sf0001))
     scans = [line for line in text.splitlines() if line.startswith("Batched:")]
     assert scans and all(line.strip() == "Batched: true" for line in scans)
+
+
+def test_repaired_series_are_shuffled_before_they_are_unpivoted(spark, sf0001):
+    text = quality.repaired_series(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    repaired, *measures = text.split("Generate ")
+    assert len(measures) == 3 and "Window" in repaired and "Exchange" not in repaired
+    assert all("Exchange" in wide for wide in measures)
