unified_region_days: deal feeds by region before unpivoting the series

Symptom: unified_region_days shuffled 459 MB for tables of 64 MB, in two shuffles with a row for every region, day and measure.
Evidence: 17.3 million rows went into the first grouping, by stored spelling and day; 5.5 million were left to have their names composed and be shuffled again.
Fix: Names are composed on the series' rows while these hold all their days, and on reports once there is one per spelling and day. Both are then dealt by region, and one grouping merges all feeds without moving a row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1782 -> 897 s, shuffle 8.22 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.99 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 8486 -> 4176 s, shuffle 49.01 -> 11.26 GB, spill 8.29 -> 0.00 GB, read 9.22 -> 5.94 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 1840 -> 1096 s, shuffle 8.31 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.02 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 352 -> 319 MB.

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from casecurve.functions.sqltext import comma, ident
 from casecurve.operators import tables
-from casecurve.operators.measures import to_long
+from casecurve.operators.measures import highest_by, tasks_for, to_long
 from casecurve.operators.observations import usable
 from casecurve.operators.repair import calendar_totals
 from casecurve.plans.situation import composed
@@ -168,20 +168,24 @@ MERGED_SERIES = {"confirmed": "confirmed", "deaths": "deaths", "recovered": "rec
 def merged_region_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per region and day from the series, and from the current report where these have none.
 
-    All feeds meet in one grouping, which each task begins with its own rows.
+    Series are dealt by region while they still have one row for all days, and reports once
+    there is one per spelling and day. All feeds then meet in one grouping that moves no row.
     """
     pair, measures = [PROVINCE, COUNTRY], list(MERGED_SERIES)
-    number = lambda m, of: (F.col("value").cast("double") if m == of else F.lit(None).cast("double")).alias(m)
-    reports = usable(read_reports(spark, dataset_path(data_dir, REPORTS_DATASET)))
+    region = {f"{PROVINCE}_key": "province", f"{COUNTRY}_key": "country"}
+    raw = read_reports(spark, dataset_path(data_dir, REPORTS_DATASET))
+    series = {m: load_dataset(spark, data_dir, dataset) for m, dataset in MERGED_SERIES.items()}
+    tasks = tasks_for(raw, *series.values())
     report = F.struct("last_update", "sno", *(F.col(m).cast("double").alias(m) for m in measures))
-    cells = reports.select(*pair, "day", *(F.lit(None).cast("double").alias(m) for m in measures), report.alias("report"))
-    for of, dataset in MERGED_SERIES.items():
-        long = to_long(load_dataset(spark, data_dir, dataset), pair).where("value IS NOT NULL")
-        cells = cells.unionByName(long.select(*pair, "day", *(number(m, of) for m in measures)), allowMissingColumns=True)
-    best = [F.max(c).alias(c) for c in (*measures, "report")]
-    # Names are composed once per stored spelling and day, not once per row.
-    spelled = composed(cells.groupBy(*pair, "day").agg(*best), pair)
-    merged = spelled.groupBy(F.col(f"{PROVINCE}_key").alias("province"), F.col(f"{COUNTRY}_key").alias("country"), "day").agg(*best)
+    reports = usable(raw).groupBy(*pair, "day").agg(F.max(report).alias("report"))
+    cells = composed(reports, pair).select(*(F.col(k).alias(name) for k, name in region.items()), "day", "report")
+    cells = cells.repartition(tasks, *region.values())
+    for measure, wide in series.items():
+        regions = highest_by(composed(wide, pair), list(region), tasks)
+        long = to_long(regions, region, in_chunks=False).where("value IS NOT NULL")
+        value = F.col("value").cast("double").alias(measure)
+        cells = cells.unionByName(long.select(*region.values(), "day", value), allowMissingColumns=True)
+    merged = cells.groupBy(*region.values(), "day").agg(*(F.max(c).alias(c) for c in (*measures, "report")))
     filled = [F.when(F.col(m).isNull() & F.col("report")[m].isNotNull(), 1).otherwise(0) for m in measures]
     values = [F.coalesce(m, F.col("report")[m]).alias(m) for m in measures]
     table = merged.select("province", "country", "day", *values, sum(filled[1:], filled[0]).alias("from_reports"))

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from casecurve.plans import courses
+from casecurve.sources.reports import REPORT_SCHEMA
 from support import duck
 
 
@@ -99,3 +100,29 @@ def test_highest_totals_take_little_more_memory_than_their_cells():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 2 * cells.nbytes
+
+
+def test_spellings_of_a_region_are_merged_with_their_reports(spark, scratch):
+    keys, days = "province_state string, country_region string", "d2021_01_01 long, d2021_01_03 long"
+    series = {
+        "confirmed_global": [("a", "Re\u0301union", 5, None), (" A ", "R\u00c9UNION", 7, None), (None, "x", None, None)],
+        "deaths_global": [("a", "re\u0301union", None, 2)] * 2,
+        "recovered_global_edit": [],
+    }
+    for name, rows in series.items():
+        spark.createDataFrame(rows, f"{keys}, {days}").write.parquet(f"{scratch}/{name}.parquet")
+    reports = [
+        (1, "01/01/2021", "A", "r\u00e9union", "2021-01-02 10:00:00", 1.0, 3.0, None),
+        (2, "01/01/2021", "a", "Re\u0301union", "1/2/2021 9:00", 2.0, 4.0, 4.0),
+        (3, "01/02/2021", None, "x", None, None, 6.0, None),
+        (4, "01/03/2021", None, "x", None, None, None, None),
+        (5, "no day", None, "x", None, 9.0, 9.0, 9.0),
+    ]
+    spark.createDataFrame(reports, REPORT_SCHEMA).write.parquet(f"{scratch}/daily_reports.parquet")
+    found = courses.unified_region_days(spark, scratch, f"{scratch}/out").collect()
+    assert {tuple(r) for r in found} == {
+        ("A", "R\u00c9UNION", date(2021, 1, 1), 7.0, 3.0, None, 1),
+        ("A", "R\u00c9UNION", date(2021, 1, 3), None, 2.0, None, 0),
+        (None, "X", date(2021, 1, 2), None, 6.0, None, 1),
+    }
+    assert len(found) == 3

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from casecurve.plans import growth, observations, outcomes, quality, rankings, series, stats
+from casecurve.plans import courses, growth, observations, outcomes, quality, rankings, series, stats
 
 
 def plan(df) -> str:
@@ -72,3 +72,11 @@ def test_repaired_series_are_shuffled_before_they_are_unpivoted(spark, sf0001):
     repaired, *measures = text.split("Generate ")
     assert len(measures) == 3 and "Window" in repaired and "Exchange" not in repaired
     assert all("Exchange" in wide for wide in measures)
+
+
+def test_feeds_are_shuffled_before_they_are_unpivoted_and_merged(spark, sf0001):
+    text = courses.merged_region_days(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    merged, feeds = text.split("Union", 1)
+    assert "Aggregate" in merged and "Exchange" not in merged
+    reports, *measures = feeds.split("Generate ")
+    assert len(measures) == 3 and all("Exchange" in wide for wide in (reports, *measures))
